@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from repoflux.jobs import bulk, metrics
+from repoflux.jobs import bulk, landing, metrics
+from repoflux.streaming import landing as landing_stream
 
 QUERIES = {
     "daily_repo_metrics": metrics.daily_repo_metrics,
@@ -10,4 +11,16 @@ QUERIES = {
     "top_creators": metrics.top_creators,
     "clean_bulk_items": bulk.clean_bulk_items,
     "clean_whole_table": bulk.clean_whole_table,
+    "page_outcomes": landing.page_outcomes,
+    "landed_items": landing.landed_items,
+    "fetch_audit": landing.fetch_audit,
+    "retry_stats": landing.retry_stats,
+    "landing_delay_by_day": landing.landing_delay_by_day,
+    "capped_search_loss": landing.capped_search_loss,
+    "window_coverage": landing.window_coverage,
+    "items_outside_window": landing.items_outside_window,
+    "sort_order_violations": landing.sort_order_violations,
+    "cross_page_repeats": landing.cross_page_repeats,
+    "landing_sessions": landing.landing_sessions,
+    "landing_throughput_hourly": landing_stream.landing_throughput_hourly,
 }
