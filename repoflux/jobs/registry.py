@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from repoflux.jobs import bulk, landing, metrics
+from repoflux.jobs import analytics, bulk, landing, metrics
 from repoflux.streaming import landing as landing_stream
 
 QUERIES = {
@@ -23,4 +23,25 @@ QUERIES = {
     "cross_page_repeats": landing.cross_page_repeats,
     "landing_sessions": landing.landing_sessions,
     "landing_throughput_hourly": landing_stream.landing_throughput_hourly,
+    "spike_days": analytics.spike_days,
+    "star_percentiles_by_language": analytics.star_percentiles_by_language,
+    "push_latency_by_language": analytics.push_latency_by_language,
+    "owner_concentration": analytics.owner_concentration,
+    "language_spelling_variants": analytics.language_spelling_variants,
+    "repeated_descriptions": analytics.repeated_descriptions,
+    "review_sample": analytics.review_sample,
+    "star_history": analytics.star_history,
+    "hourly_creation_profile": analytics.hourly_creation_profile,
+    "repositories_integrity_check": analytics.repositories_integrity_check,
+    "latest_repository_state": analytics.latest_repository_state,
+    "cross_day_duplicates": analytics.cross_day_duplicates,
+    "owner_renames": analytics.owner_renames,
+    "monthly_language_share": analytics.monthly_language_share,
+    "weekly_creation_trend": analytics.weekly_creation_trend,
+    "rolling_7day_repos": analytics.rolling_7day_repos,
+    "day_over_day_change": analytics.day_over_day_change,
+    "cumulative_repos": analytics.cumulative_repos,
+    "creator_activity": analytics.creator_activity,
+    "top_languages_per_day": analytics.top_languages_per_day,
+    "bulk_lateness_profile": analytics.bulk_lateness_profile,
 }

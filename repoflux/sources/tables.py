@@ -24,6 +24,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A path for ``readStream`` that matches table ``name`` under ``root``
+    whether it is a single Parquet file or a folder of part files (the file
+    stream source needs a glob or a folder, not a single file name)."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(
     spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repoflux.operators import pages as P
 from repoflux.session import prepare, run_folder
 from repoflux.sources import schemas
-from repoflux.sources.tables import read_stored, table_path
+from repoflux.sources.tables import read_stored, stream_path
 
 
 def hourly_throughput(classified: DataFrame) -> DataFrame:
@@ -83,4 +83,4 @@ def stream_throughput(
 def landing_throughput_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly throughput kept current while ``search_pages`` is read as a stream."""
     state = run_folder(spark, "landing_throughput_hourly")
-    return stream_throughput(spark, table_path(root, "search_pages"), state)
+    return stream_throughput(spark, stream_path(root, "search_pages"), state)
