@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoflux.functions.columns import try_instant
+from repoflux.operators import audit
 from repoflux.operators import pages as P
 from repoflux.operators.timeline import covered_seconds, sessionize
 from repoflux.sources import tables
 
 SESSION_GAP_SECONDS = 30 * 60
+YEAR = ("2025-01-01", "2025-12-31")
 
 
 def _annotated(spark: SparkSession, root: str) -> DataFrame:
@@ -172,3 +174,18 @@ def landing_sessions(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("query").alias("searches"),
         F.count_distinct("fetch_date").alias("days"),
     )
+
+
+def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of 2025 and in total: reported, landed and stored counts."""
+    spine = audit.date_spine(spark, *YEAR)
+    fetched = P.fetch_audit(_annotated(spark, root))
+    return audit.reconcile_counts(spine, fetched, tables.repositories(spark, root))
+
+
+def days_without_data(spark: SparkSession, root: str) -> DataFrame:
+    """Days of 2025 with no landed page or no stored row."""
+    spine = audit.date_spine(spark, *YEAR)
+    return audit.days_without_data(
+        spine, tables.search_pages(spark, root), tables.repositories(spark, root)
+    )

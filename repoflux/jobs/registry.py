@@ -44,4 +44,14 @@ QUERIES = {
     "creator_activity": analytics.creator_activity,
     "top_languages_per_day": analytics.top_languages_per_day,
     "bulk_lateness_profile": analytics.bulk_lateness_profile,
+    "quality_filter": bulk.quality_filter,
+    "created_between": bulk.created_between,
+    "newest_per_day": bulk.newest_per_day,
+    "timestamp_check": bulk.timestamp_check,
+    "union_item_sources": bulk.union_item_sources,
+    "cleaning_audit": bulk.cleaning_audit,
+    "size_imputation_report": bulk.size_imputation_report,
+    "quarantine_rejected_items": bulk.quarantine_rejected_items,
+    "reconcile_counts": landing.reconcile_counts,
+    "days_without_data": landing.days_without_data,
 }
