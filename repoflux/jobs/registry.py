@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from repoflux.jobs import analytics, bulk, landing, metrics
+from repoflux.jobs import analytics, bulk, landing, metrics, tables
 from repoflux.streaming import landing as landing_stream
 
 QUERIES = {
@@ -54,4 +54,18 @@ QUERIES = {
     "quarantine_rejected_items": bulk.quarantine_rejected_items,
     "reconcile_counts": landing.reconcile_counts,
     "days_without_data": landing.days_without_data,
+    "backfill_repositories": tables.backfill_repositories,
+    "load_bulk_items": tables.load_bulk_items,
+    "full_load_and_refresh": tables.full_load_and_refresh,
+    "resume_backfill_after_stop": tables.resume_backfill_after_stop,
+    "daily_load_pages": tables.daily_load_pages,
+    "daily_load_bulk_items": tables.daily_load_bulk_items,
+    "create_metric_tables": tables.create_metric_tables,
+    "refresh_metric_tables": tables.refresh_metric_tables,
+    "incremental_daily_metrics": tables.incremental_daily_metrics,
+    "export_repositories_to_database": tables.export_repositories_to_database,
+    "publish_metrics_to_database": tables.publish_metrics_to_database,
+    "upsert_current_repositories": tables.upsert_current_repositories,
+    "compact_landing": tables.compact_landing,
+    "quarantine_bad_pages": tables.quarantine_bad_pages,
 }
