@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from repoflux.jobs import analytics, bulk, landing, metrics, tables
+from repoflux.jobs import analytics, bulk, landing, metrics, streams, tables
 from repoflux.streaming import landing as landing_stream
 
 QUERIES = {
@@ -68,4 +68,7 @@ QUERIES = {
     "upsert_current_repositories": tables.upsert_current_repositories,
     "compact_landing": tables.compact_landing,
     "quarantine_bad_pages": tables.quarantine_bad_pages,
+    "stream_pages_to_repositories": streams.stream_pages_to_repositories,
+    "stream_bulk_items": streams.stream_bulk_items,
+    "stream_fetch_audit": streams.stream_fetch_audit,
 }
