@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from repoflux.jobs import analytics, bulk, landing, metrics, streams, tables
+from repoflux.jobs import analytics, approx, bulk, landing, metrics, streams, tables
 from repoflux.streaming import landing as landing_stream
 
 QUERIES = {
@@ -71,4 +71,9 @@ QUERIES = {
     "stream_pages_to_repositories": streams.stream_pages_to_repositories,
     "stream_bulk_items": streams.stream_bulk_items,
     "stream_fetch_audit": streams.stream_fetch_audit,
+    "approx_daily_creators": approx.approx_daily_creators,
+    "approx_star_quantiles": approx.approx_star_quantiles,
+    "approx_heavy_owners": approx.approx_heavy_owners,
+    "approx_distinct_repos_by_month": approx.approx_distinct_repos_by_month,
+    "owner_identity_components": approx.owner_identity_components,
 }
