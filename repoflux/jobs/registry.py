@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from repoflux.jobs import analytics, approx, bulk, landing, metrics, streams, tables
+from repoflux.jobs import analytics, approx, bulk, landing, metrics, models, streams, tables
 from repoflux.streaming import landing as landing_stream
 
 QUERIES = {
@@ -76,4 +76,8 @@ QUERIES = {
     "approx_heavy_owners": approx.approx_heavy_owners,
     "approx_distinct_repos_by_month": approx.approx_distinct_repos_by_month,
     "owner_identity_components": approx.owner_identity_components,
+    "predict_missing_language": models.predict_missing_language,
+    "model_size_imputation": models.model_size_imputation,
+    "forecast_daily_creations": models.forecast_daily_creations,
+    "star_growth_regression": models.star_growth_regression,
 }
