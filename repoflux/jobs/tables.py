@@ -135,7 +135,9 @@ def incremental_daily_metrics(spark: SparkSession, root: str, warehouse: str | N
     if warehouse is None:
         _seed_repositories(spark, root, target)
         initial = METRIC_TABLES["daily_repo_metrics"](spark.read.parquet(target))
-        initial.write.mode("overwrite").partitionBy("creation_date").parquet(metrics_path)
+        store.by_partition(initial, "creation_date").write.mode("overwrite").partitionBy(
+            "creation_date"
+        ).parquet(metrics_path)
     first, last = PAGE_LOAD_DAYS
     after, changed = loads.load_page_days_tracked(
         spark, tables.search_pages(spark, root), target, first, last
@@ -194,7 +196,9 @@ def quarantine_bad_pages(spark: SparkSession, root: str, warehouse: str | None =
     wh = _warehouse(spark, "quarantine_bad_pages", warehouse)
     target = f"{wh}/quarantined_pages"
     bad = store.materialize(P.unusable_pages(P.annotate(tables.search_pages(spark, root))))
-    bad.write.mode("overwrite").partitionBy("fetch_date").parquet(target)
+    store.by_partition(bad, "fetch_date").write.mode("overwrite").partitionBy("fetch_date").parquet(
+        target
+    )
     return bad.select(
         "fetch_date", "query", "page", "attempt", "status", "outcome", "ends_search", "later_pages"
     )

@@ -34,6 +34,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def by_partition(df: DataFrame, column: str | None) -> DataFrame:
+    """Group rows by the output partition column before a partitioned write.
+
+    The rebalance hint lets adaptive execution cluster each day's rows into
+    few tasks (few files per folder) while still splitting a skewed day over
+    several tasks, so one heavy day never lands in a single task.
+    """
+    return df.hint("rebalance", column) if column else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute all rows now into a reliable checkpoint and cut the lineage."""
     return df.checkpoint(eager=True)
@@ -48,7 +58,7 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = "fetch_da
     if staged.isEmpty():
         log.warning("no rows to store; %s left as it was", path)
         return False
-    writer = staged.write.mode("overwrite")
+    writer = by_partition(staged, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -63,7 +73,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "fetch_date
         log.warning("no rows to store; %s left as it was", path)
         return False
     (
-        staged.write.mode("overwrite")
+        by_partition(staged, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
@@ -73,7 +84,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "fetch_date
 
 def seed_table(df: DataFrame, path: str, partition_by: str | None = "fetch_date") -> None:
     """Write ``df`` as the initial contents of a stored table."""
-    writer = df.write.mode("overwrite")
+    writer = by_partition(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

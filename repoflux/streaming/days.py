@@ -26,7 +26,13 @@ from repoflux.operators.cleaning import clean_items
 from repoflux.plans import loads
 from repoflux.session import prepare
 from repoflux.sources import schemas
-from repoflux.sources.store import materialize, read_or_empty, replace_partitions, table_exists
+from repoflux.sources.store import (
+    by_partition,
+    materialize,
+    read_or_empty,
+    replace_partitions,
+    table_exists,
+)
 
 
 def run_day_stream(
@@ -48,7 +54,7 @@ def run_day_stream(
     stream = reader.parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy(day_col).parquet(landing)
+        by_partition(batch, day_col).write.mode("append").partitionBy(day_col).parquet(landing)
         # The days of one micro-batch: bounded by the calendar.
         days = sorted(r[0] for r in batch.select(day_col).distinct().collect())
         if days:
@@ -87,7 +93,9 @@ def replace_days(spark: SparkSession, fresh: DataFrame, target: str, days: list)
         if vanished:
             kept = spark.read.parquet(target).where(~F.col("fetch_date").isin(vanished))
             rebuilt = materialize(kept.unionByName(fresh, allowMissingColumns=False))
-            rebuilt.write.mode("overwrite").partitionBy("fetch_date").parquet(target)
+            by_partition(rebuilt, "fetch_date").write.mode("overwrite").partitionBy(
+                "fetch_date"
+            ).parquet(target)
             return
     replace_partitions(fresh, target)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from repoflux.operators import pages as P
 from repoflux.session import prepare, run_folder
 from repoflux.sources import schemas
+from repoflux.sources.store import by_partition
 from repoflux.sources.tables import read_stored, stream_path
 
 
@@ -39,7 +40,8 @@ def _recompute_hours(spark: SparkSession, landing: str, output: str, days: list)
         "landed_day", F.to_date("hour_start")
     )
     (
-        hours.write.mode("overwrite")
+        by_partition(hours, "landed_day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("landed_day")
         .parquet(output)
@@ -65,7 +67,9 @@ def stream_throughput(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("landed_day", F.to_date("landed_at"))
-        batch.write.mode("append").partitionBy("landed_day").parquet(landing)
+        by_partition(batch, "landed_day").write.mode("append").partitionBy("landed_day").parquet(
+            landing
+        )
         days = [r["landed_day"] for r in batch.select("landed_day").distinct().collect()]
         if days:
             _recompute_hours(spark, landing, output, days)
