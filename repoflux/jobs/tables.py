@@ -152,7 +152,7 @@ def export_repositories_to_database(
     database table ``repositories``, replacing its contents."""
     db = url or _memory_db("repositories")
     rows = tables.repositories(spark, root).select(*CLEAN_COLUMNS)
-    database.replace_db_table(rows, db, "repositories", properties)
+    database.write_jdbc(rows, db, "repositories", properties)
     back = database.read_db_table(spark, db, "repositories", properties, partition_column="id")
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in CLEAN_COLUMNS])
 
@@ -165,7 +165,7 @@ def publish_metrics_to_database(
     repos = tables.repositories(spark, root)
     rows = []
     for name, fn in METRIC_TABLES.items():
-        database.replace_db_table(fn(repos), db, name, properties)
+        database.write_jdbc(fn(repos), db, name, properties)
         rows.append((name, database.count_db_table(spark, db, name, properties)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -101,8 +101,10 @@ def impute_sizes(
 ) -> DataFrame:
     """Step 4: fill NULL sizes from the owner's mean, then the batch's mean.
 
-    The batch mean is taken over the sizes after the owner fill, so imputed
-    values count. Both means come from one partial aggregate per
+    Equivalent to :func:`impute_group_mean` followed by
+    :func:`impute_batch_mean` on ``size`` (the batch mean is taken over the
+    sizes after the owner fill, so imputed values count), fused so that the
+    rows are deduplicated and scanned once. Both means come from one partial aggregate per
     (batch, owner); only the rows with a NULL size are joined to it, and the
     per-batch means (one row per batch) are broadcast. Rows with a size never
     move. With ``track`` a ``size_source`` column tells 'owner', 'day' or
@@ -160,6 +162,39 @@ def impute_sizes(
     return out
 
 
+def impute_group_mean(
+    df: DataFrame,
+    col: str,
+    group_cols: Sequence[str],
+    batch_cols: Sequence[str] = ("fetch_date",),
+) -> DataFrame:
+    """Fill NULLs of ``col`` with the mean of its non-NULL values in the same
+    group and batch (a whole-group mean, not a running one). The group means
+    are one partial aggregate joined back to the rows that need them."""
+    df, batch = _with_batch(df, batch_cols)
+    keys = [*batch, *group_cols]
+    means = df.groupBy(*keys).agg(F.avg(col).alias("_group_mean"))
+    missing = df.where(F.col(col).isNull()).join(means, keys, "left")
+    filled = missing.withColumn(col, F.col("_group_mean").cast(df.schema[col].dataType)).drop(
+        "_group_mean"
+    )
+    out = df.where(F.col(col).isNotNull()).unionByName(filled)
+    return out if batch_cols else out.drop(_BATCH)
+
+
+def impute_batch_mean(
+    df: DataFrame, col: str, batch_cols: Sequence[str] = ("fetch_date",)
+) -> DataFrame:
+    """Fill NULLs of ``col`` with the mean of its non-NULL values in the
+    batch. The per-batch means have one row per batch and are broadcast."""
+    df, batch = _with_batch(df, batch_cols)
+    means = df.groupBy(*batch).agg(F.avg(col).alias("_batch_mean"))
+    out = df.join(F.broadcast(means), batch, "left").withColumn(
+        col, F.coalesce(F.col(col), F.col("_batch_mean").cast(df.schema[col].dataType))
+    ).drop("_batch_mean")
+    return out if batch_cols else out.drop(_BATCH)
+
+
 def fill_language(df: DataFrame, value: str = UNKNOWN_LANGUAGE) -> DataFrame:
     """Step 5: a NULL language becomes ``value``; '' and other text stay."""
     return df.na.fill({"language": value})

@@ -29,7 +29,7 @@ UNUSABLE = ("lost", "http_error", "invalid")
 LANDED_COLUMNS = ["fetch_date", "query", "page", "attempt", "status", "landed_at", "body"]
 
 
-def classify(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame) -> DataFrame:
     """Decode each landed body once and add ``outcome``, ``total_count``,
     ``items`` and ``item_count``. No shuffle.
     """
@@ -66,43 +66,56 @@ def classify(pages: DataFrame) -> DataFrame:
     )
 
 
-def annotate(pages: DataFrame) -> DataFrame:
-    """One row per distinct landed attempt, classified, with:
-
-    ``is_final``      the attempt is its (query, page)'s highest, so it counts;
-    ``final_outcome`` the outcome of the counted attempt of its (query, page);
-    ``kept``          a counted page within the search's kept prefix;
-    ``end_page``      k, the page at which the search ended.
-    """
-    by_query = pages.repartition("query")
-    copies = Window.partitionBy("query", "page", "attempt").orderBy("landed_at")
-    distinct = (
-        by_query.withColumn("_copy", F.row_number().over(copies))
-        .where("_copy = 1")
-        .drop("_copy")
-    )
-    classified = classify(distinct)
+def count_attempts(parsed: DataFrame) -> DataFrame:
+    """Add ``is_final`` (the attempt is its (query, page)'s highest, so it
+    counts) and ``final_outcome`` (the outcome of that counted attempt)."""
     per_page = Window.partitionBy("query", "page")
     attempts = Window.partitionBy("query", "page").orderBy(F.desc("attempt"))
-    ranked = classified.withColumn("is_final", F.row_number().over(attempts) == 1)
+    ranked = parsed.withColumn("is_final", F.row_number().over(attempts) == 1)
     final_outcome = F.max(F.when(F.col("is_final"), F.col("outcome"))).over(per_page)
-    ranked = ranked.withColumn("final_outcome", final_outcome)
+    return ranked.withColumn("final_outcome", final_outcome)
 
+
+def take_page_prefix(counted: DataFrame) -> DataFrame:
+    """Add ``kept`` (a counted 'ok' page with every page before it counted
+    and 'ok') and ``end_page`` (k, the first page missing or not 'ok').
+
+    Page p is kept when the running count of counted 'ok' pages up to p
+    equals p, which also stops the prefix at a page that never landed.
+    """
     running = (
         Window.partitionBy("query")
         .orderBy("page", F.desc("attempt"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     ok_final = F.when(F.col("is_final") & (F.col("outcome") == "ok"), 1).otherwise(0)
-    ranked = ranked.withColumn("_ok_run", F.sum(ok_final).over(running))
+    marked = counted.withColumn("_ok_run", F.sum(ok_final).over(running))
     kept = F.col("is_final") & (F.col("outcome") == "ok") & (F.col("_ok_run") == F.col("page"))
-    ranked = ranked.withColumn("kept", kept)
+    marked = marked.withColumn("kept", kept)
     whole = Window.partitionBy("query")
-    return ranked.withColumn(
+    return marked.withColumn(
         "end_page", (F.sum(F.col("kept").cast("int")).over(whole) + 1).cast("int")
     ).drop("_ok_run")
 
 
+def annotate(pages: DataFrame) -> DataFrame:
+    """One row per distinct landed attempt, decoded and classified, with
+    ``is_final``, ``final_outcome``, ``kept`` and ``end_page``.
+
+    Identical landed rows are kept once. The rows are shuffled once, by
+    ``query``; every later window partitions by ``query`` (and page), so they
+    all run on that one partitioning.
+    """
+    by_query = pages.repartition("query")
+    copies = Window.partitionBy("query", "page", "attempt").orderBy("landed_at")
+    distinct = (
+        by_query.withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .drop("_copy")
+    )
+    return take_page_prefix(count_attempts(parse_pages(distinct)))
+
+
 def page_outcomes(annotated: DataFrame) -> DataFrame:
     """Every distinct landed attempt with its outcome."""
     return annotated.select(

@@ -76,6 +76,15 @@ def timestamp_problems(items: DataFrame) -> DataFrame:
     return long.where(bad).distinct()
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Union all by column name; duplicates stay and a column absent from a
+    frame reads as NULL there."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def union_item_sources(bulk: DataFrame, landed: DataFrame) -> DataFrame:
     """Bulk records and landed search items as one raw set, by column name."""
     bulk_rows = bulk.select(

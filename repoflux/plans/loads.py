@@ -148,6 +148,13 @@ def load_page_days_tracked(
     return read_or_empty(spark, target, schemas.REPOSITORIES), changed.distinct()
 
 
+def load_days(df: DataFrame, path: str) -> bool:
+    """Add the days of ``df`` to the stored table at ``path``, replacing those
+    days and keeping every other day; safe to repeat. Returns whether rows
+    were written (an empty ``df`` changes nothing)."""
+    return replace_partitions(df, path)
+
+
 def load_bulk_days(
     spark: SparkSession,
     items: DataFrame,

@@ -62,3 +62,31 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def scan_pages(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Landed search responses at ``path`` (a Parquet table, partitioned by
+    ``fetch_date`` or not) for fetch days [start, end]; the day filter prunes
+    partitions and row groups at the scan."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    prepare(spark)
+    pages = spark.read.schema(schemas.SEARCH_PAGES).parquet(path)
+    if start is not None:
+        pages = pages.where(F.col("fetch_date") >= F.lit(dt.date.fromisoformat(str(start))))
+    if end is not None:
+        pages = pages.where(F.col("fetch_date") <= F.lit(dt.date.fromisoformat(str(end))))
+    return pages
+
+
+def scan_table(spark: SparkSession, source: str, table: str = "repositories", **jdbc) -> DataFrame:
+    """The stored repositories table from a Parquet folder, or from a
+    database when ``source`` is a JDBC URL (read in parallel ranges of id)."""
+    prepare(spark)
+    if source.startswith("jdbc:"):
+        from repoflux.sources.database import read_db_table
+
+        return read_db_table(spark, source, table, jdbc or None, partition_column="id")
+    return spark.read.schema(schemas.REPOSITORIES).parquet(source)

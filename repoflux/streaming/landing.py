@@ -23,7 +23,7 @@ def hourly_throughput(classified: DataFrame) -> DataFrame:
     """Per UTC hour of landing: attempts, failures, items and body bytes.
 
     ``classified`` holds distinct landed rows with ``outcome`` and
-    ``item_count`` as given by :func:`repoflux.operators.pages.classify`.
+    ``item_count`` as given by :func:`repoflux.operators.pages.parse_pages`.
     """
     return classified.groupBy(F.date_trunc("hour", "landed_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -36,7 +36,7 @@ def hourly_throughput(classified: DataFrame) -> DataFrame:
 def _recompute_hours(spark: SparkSession, landing: str, output: str, days: list) -> None:
     landed = read_stored(spark, landing).where(F.col("landed_day").isin(days))
     distinct = landed.drop("landed_day").dropDuplicates(["query", "page", "attempt"])
-    hours = hourly_throughput(P.classify(distinct)).withColumn(
+    hours = hourly_throughput(P.parse_pages(distinct)).withColumn(
         "landed_day", F.to_date("hour_start")
     )
     (

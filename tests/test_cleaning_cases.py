@@ -177,3 +177,28 @@ def test_result_does_not_depend_on_partitioning(raw):
     b = sorted(map(tuple, cleaning.clean_items(raw.repartition(7)).collect()), key=str)
     c = sorted(map(tuple, cleaning.clean_items(raw.coalesce(1)).collect()), key=str)
     assert a == b == c
+
+
+def test_group_then_batch_mean_equals_the_fused_size_fill(raw):
+    survivors = cleaning.prepare_candidates(raw)
+    stepwise = cleaning.impute_batch_mean(
+        cleaning.impute_group_mean(
+            survivors.withColumn("size", F.col("size").cast("double")), "size", ["user_id"]
+        ),
+        "size",
+    )
+    fused = cleaning.impute_sizes(survivors)
+    pick = ["fetch_date", "id", "size"]
+    a = sorted(map(tuple, stepwise.select(*pick).collect()), key=str)
+    b = sorted(map(tuple, fused.select(*pick).collect()), key=str)
+    assert a == b
+
+
+def test_union_batches_by_name_keeps_duplicates(spark):
+    rows = [item(1, 1, 1, BO), item(2, 1, 2, BO)]
+    full = items_frame(spark, rows)
+    without = items_frame(spark, rows[:1]).drop("description")
+    got = selection.union_batches(full, without)
+    assert got.count() == 3
+    assert got.where(F.col("description").isNull()).count() == 1
+    assert got.where(F.col("id") == 1).count() == 2

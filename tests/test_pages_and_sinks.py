@@ -187,11 +187,11 @@ def test_metric_tables_stay_stale_until_refreshed(spark, edge_items, tmp_path):
 def test_database_copy_replaces_and_skips_empty_input(spark, edge_items):
     url = "jdbc:derby:memory:repoflux_sink_test;create=true"
     rows = cleaning.clean_items(edge_items).select(*CLEAN_COLUMNS)
-    database.replace_db_table(rows, url, "repositories")
-    database.replace_db_table(rows, url, "repositories")
+    database.write_jdbc(rows, url, "repositories")
+    database.write_jdbc(rows, url, "repositories")
     back = database.read_db_table(spark, url, "repositories", partition_column="id")
     assert back.count() == 8 and len(back.columns) == 16
-    assert not database.replace_db_table(rows.limit(0), url, "repositories")
+    assert not database.write_jdbc(rows.limit(0), url, "repositories")
     assert database.count_db_table(spark, url, "repositories") == 8
 
 
