@@ -32,6 +32,11 @@ def quality_filter(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("fetch_date", "seq", "id")
 
 
+def quality_pass_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection day: bulk records, those meeting the quality bar, share."""
+    return selection.quality_pass_rate(tables.repo_items(spark, root), **QUALITY_PARAMS)
+
+
 def created_between(spark: SparkSession, root: str) -> DataFrame:
     """Bulk records created during March 2025 (UTC)."""
     kept = selection.created_between(tables.repo_items(spark, root), *CREATED_RANGE)

@@ -80,4 +80,5 @@ QUERIES = {
     "model_size_imputation": models.model_size_imputation,
     "forecast_daily_creations": models.forecast_daily_creations,
     "star_growth_regression": models.star_growth_regression,
+    "quality_pass_rate_by_day": bulk.quality_pass_rate_by_day,
 }

@@ -4,23 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoflux.functions.columns import is_iso_instant, try_instant
 from repoflux.operators.cleaning import TIMESTAMP_COLUMNS
 
 
-def quality_filter(
-    items: DataFrame, min_size: int = 500, min_stars: int = 1, min_forks: int = 1
-) -> DataFrame:
-    """Records that are public, not archived, at least ``min_size`` KB, with
-    ``min_stars`` stars, ``min_forks`` forks, a readme and a license.
-
-    A NULL in any tested field drops the record. The predicates on plain
-    columns reach the Parquet scan as pushed filters.
-    """
-    return items.where(
+def quality_bar(min_size: int = 500, min_stars: int = 1, min_forks: int = 1) -> Column:
+    """True for records that are public, not archived, at least ``min_size``
+    KB, with ``min_stars`` stars, ``min_forks`` forks, a readme and a license;
+    NULL (treated as false) when a tested field is NULL."""
+    return (
         (F.col("private") == F.lit(False))
         & (F.col("archived") == F.lit(False))
         & (F.col("size") >= min_size)
@@ -31,6 +26,28 @@ def quality_filter(
     )
 
 
+def quality_filter(
+    items: DataFrame, min_size: int = 500, min_stars: int = 1, min_forks: int = 1
+) -> DataFrame:
+    """Records meeting the quality bar; a NULL in any tested field drops the
+    record. The predicates on plain columns reach the Parquet scan as pushed
+    filters."""
+    return items.where(quality_bar(min_size, min_stars, min_forks))
+
+
+def quality_pass_rate(
+    items: DataFrame, min_size: int = 500, min_stars: int = 1, min_forks: int = 1
+) -> DataFrame:
+    """Per collection day: records, records meeting the quality bar, and the
+    share that passes -- how much of a bulk export the search qualifiers
+    would have returned. One partial aggregate, no shuffle of rows."""
+    passes = F.coalesce(quality_bar(min_size, min_stars, min_forks), F.lit(False))
+    counts = items.groupBy("fetch_date").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(passes).alias("passing")
+    )
+    return counts.withColumn("pass_rate", F.col("passing") / F.col("records"))
+
+
 def created_between(items: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Records created on UTC days ``start`` to ``end``, both included."""
     start_d = dt.date.fromisoformat(str(start))
