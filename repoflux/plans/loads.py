@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from repoflux.sources.store import (
     read_or_empty,
     replace_partitions,
     replace_table,
+    seed_table,
 )
 
 log = logging.getLogger(__name__)
@@ -189,38 +190,41 @@ def resume_backfill(
     target: str,
     progress: str,
     max_days: int | None = None,
-    days: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Backfill that commits one fetch day at a time and records each commit.
 
     ``progress`` is a Parquet table of committed days. A restarted run with
-    the same arguments skips committed days and continues with the first
-    uncommitted one; a day that was written but not yet recorded is simply
-    written again (a per-day overwrite), so no day is lost or doubled.
-    ``max_days`` stops after that many commits, as an interruption would.
-    A day with a search ending on an HTTP error fails without committing.
+    the same arguments reads only the pages of uncommitted days and continues
+    with the first of them; a day that was written but not yet recorded is
+    simply written again (a per-day overwrite), so no day is lost or
+    doubled. The clean rows of all remaining days are computed in one job and
+    staged by day next to ``progress``, so each commit reads one partition.
+    ``max_days`` stops after that many commits, as an interruption would. A
+    day with a search ending on an HTTP error fails without committing.
     """
-    annotated = annotate_landed(pages)
-    errors = P.http_error_endings(annotated).select("fetch_date").distinct()
-    clean = materialize(clean_landed(annotated))
-    done = {
+    # Committed days: one row per calendar day at most.
+    done = sorted(
         r["fetch_date"]
-        for r in read_or_empty(spark, progress, _PROGRESS).select("fetch_date").collect()
-    }
-    # One row per calendar day: bounded by the span of the backfill.
-    all_days = days or sorted(
-        r["fetch_date"] for r in annotated.select("fetch_date").distinct().collect()
+        for r in read_or_empty(spark, progress, _PROGRESS).select("fetch_date").distinct().collect()
     )
-    bad_days = {r["fetch_date"] for r in errors.collect()}
+    todo_pages = pages.where(~F.col("fetch_date").isin(done)) if done else pages
+    annotated = annotate_landed(todo_pages)
+    bad_days = {
+        r["fetch_date"]
+        for r in P.http_error_endings(annotated).select("fetch_date").distinct().collect()
+    }
+    all_days = sorted(r["fetch_date"] for r in annotated.select("fetch_date").distinct().collect())
+    staging = f"{progress}_staging/{uuid.uuid4().hex[:12]}"
+    seed_table(clean_landed(annotated), staging)
     committed = 0
     for day in all_days:
-        if day in done:
-            continue
         if max_days is not None and committed >= max_days:
             break
         if day in bad_days:
             raise HttpErrorEnding(f"a search of {day} ended on an HTTP error")
-        rows = clean.where(F.col("fetch_date") == F.lit(day))
+        rows = spark.read.schema(schemas.REPOSITORIES).parquet(staging).where(
+            F.col("fetch_date") == F.lit(day)
+        )
         replace_partitions(rows, target)
         spark.createDataFrame([(day, dt.datetime.now(dt.timezone.utc))], _PROGRESS).write.mode(
             "append"

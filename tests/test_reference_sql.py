@@ -23,3 +23,10 @@ def test_matches_reference_sql(spark, data_dir, name, scale):
     job = registry.QUERIES[name]
     expected = duck_reference(root, name)
     assert_same_rows(job(spark, root), expected, rel=TOLERANCE.get(name, 1e-9))
+
+
+# The default load window (late December) has landed pages only at sf0.1.
+@pytest.mark.parametrize("name", ["daily_load_pages", "incremental_daily_metrics"])
+def test_loads_of_late_days_match_reference_sql(spark, data_dir, name):
+    root = os.path.join(data_dir, "sf0.1")
+    assert_same_rows(registry.QUERIES[name](spark, root), duck_reference(root, name))
