@@ -1,8 +1,11 @@
 """Approximate aggregates with bounded memory for very large tables.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
-quantiles its Greenwald-Khanna summary (``percentile_approx``); both are
-partial aggregates that merge across tasks. Heavy hitters use a Misra-Gries
+Distinct counts use Spark's DataSketches HLL sketches (``hll_sketch_agg``):
+small groups are held as exact lists of hashed values and only large ones
+switch to registers, so a day with a dozen creators is counted exactly and a
+month with millions of ids is estimated with a bounded relative error.
+Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``). All
+are partial aggregates that merge across tasks. Heavy hitters use a Misra-Gries
 summary of ``k`` counters per task, merged by summation: each task's counts
 are low by at most (its rows) / (k + 1), so merged counts are low by at most
 N / (k + 1) for N rows in total, whatever the number of tasks.
@@ -18,26 +21,31 @@ from pyspark.sql import functions as F
 
 from repoflux.functions.columns import utc_date
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps a
-# 5% bound at five standard deviations; 0.5% keeps 3% at six.
-CREATORS_RSD = 0.01
-REPOS_RSD = 0.005
+# log2 of the sketch size. Relative standard error 1.04 / sqrt(2^k): 0.8% at
+# 14 keeps a 5% bound at six standard errors; 0.4% at 16 keeps 3% at seven.
+CREATORS_LG_K = 14
+REPOS_LG_K = 16
 # Greenwald-Khanna accuracy: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_creators(repos: DataFrame, rsd: float = CREATORS_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int):
+    """Estimated number of distinct non-NULL values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_creators(repos: DataFrame, lg_k: int = CREATORS_LG_K) -> DataFrame:
     """Approximate distinct creators per UTC creation date and owner type."""
     return repos.groupBy(utc_date("created_at").alias("creation_date"), "user_type").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_creators")
+        approx_distinct("user_id", lg_k).alias("approx_creators")
     )
 
 
-def approx_distinct_repos_by_month(repos: DataFrame, rsd: float = REPOS_RSD) -> DataFrame:
+def approx_distinct_repos_by_month(repos: DataFrame, lg_k: int = REPOS_LG_K) -> DataFrame:
     """Approximate distinct repository ids per UTC creation month."""
     month = F.trunc(utc_date("created_at"), "month")
     return repos.groupBy(month.alias("month")).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("approx_repos")
+        approx_distinct("id", lg_k).alias("approx_repos")
     )
 
 

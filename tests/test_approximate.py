@@ -12,7 +12,7 @@ from repoflux.jobs import analytics, approx
 
 from .helpers import duck_query
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.01", "sf0.1", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
