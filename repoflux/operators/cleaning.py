@@ -93,6 +93,18 @@ def _with_batch(df: DataFrame, batch_cols: Sequence[str]) -> tuple[DataFrame, li
     return df.withColumn(_BATCH, F.lit(0)), [_BATCH]
 
 
+# Batch columns whose per-batch tables have one row per calendar day at most.
+CALENDAR_BATCHES = {"fetch_date", _BATCH}
+
+
+def per_batch(table: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """Broadcast a table with one row per batch when batches are calendar
+    days (or the whole input), a size bounded by the calendar; for any other
+    batching leave the join strategy to adaptive execution, which broadcasts
+    only what it measures to be small."""
+    return F.broadcast(table) if set(batch) <= CALENDAR_BATCHES else table
+
+
 def impute_sizes(
     df: DataFrame,
     batch_cols: Sequence[str] = ("fetch_date",),
@@ -141,7 +153,7 @@ def impute_sizes(
     missing = (
         df.where(F.col("size").isNull())
         .join(owners.select(*batch, *group_cols, "_owner_mean"), [*batch, *group_cols], "left")
-        .join(F.broadcast(days), batch, "left")
+        .join(per_batch(days, batch), batch, "left")
     )
     source = (
         F.when(F.col("_owner_mean").isNotNull(), F.lit("owner"))
@@ -189,7 +201,7 @@ def impute_batch_mean(
     batch. The per-batch means have one row per batch and are broadcast."""
     df, batch = _with_batch(df, batch_cols)
     means = df.groupBy(*batch).agg(F.avg(col).alias("_batch_mean"))
-    out = df.join(F.broadcast(means), batch, "left").withColumn(
+    out = df.join(per_batch(means, batch), batch, "left").withColumn(
         col, F.coalesce(F.col(col), F.col("_batch_mean").cast(df.schema[col].dataType))
     ).drop("_batch_mean")
     return out if batch_cols else out.drop(_BATCH)
@@ -266,7 +278,7 @@ def tag_rejections(
     first_null = (
         cand.where(id_null).groupBy(*batch).agg(F.min(position).alias("_first_null"))
     )
-    ranked = ranked.join(F.broadcast(first_null), batch, "left")
+    ranked = ranked.join(per_batch(first_null, batch), batch, "left")
     is_first = (F.col("_rank") == 1) & (~id_null | (position == F.col("_first_null")))
     key_missing = (
         id_null
