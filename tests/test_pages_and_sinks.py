@@ -239,3 +239,31 @@ def test_metrics_of_stored_rows_match_metrics_of_clean_rows(spark, edge_items, t
     a = sorted(map(tuple, metrics.daily_repo_metrics(stored).collect()), key=str)
     b = sorted(map(tuple, metrics.daily_repo_metrics(cleaning.clean_items(edge_items)).collect()), key=str)
     assert a == b
+
+
+def test_audit_and_throughput_streams_with_late_files(spark, landed, tmp_path):
+    from repoflux.streaming import landing as landing_stream
+
+    source = tmp_path / "landing"
+    landed.where(F.col("fetch_date") < dt.date(2025, 2, 5)).coalesce(1).write.parquet(
+        str(source / "part=1")
+    )
+    glob = str(source / "*")
+    audit_state, hourly_state = str(tmp_path / "audit"), str(tmp_path / "hourly")
+    streams.stream_audit(spark, glob, audit_state)
+    landing_stream.stream_throughput(spark, glob, hourly_state)
+    # Late rows, some repeating rows already read.
+    landed.where(F.col("fetch_date") >= dt.date(2025, 2, 3)).coalesce(1).write.parquet(
+        str(source / "part=2")
+    )
+    audit_rows = streams.stream_audit(spark, glob, audit_state)
+    hourly = landing_stream.stream_throughput(spark, glob, hourly_state)
+    whole_audit = P.fetch_audit(P.annotate(landed)).select(*streams.AUDIT_COLUMNS)
+    assert sorted(map(tuple, audit_rows.collect()), key=str) == sorted(
+        map(tuple, whole_audit.collect()), key=str
+    )
+    distinct = landed.dropDuplicates(["query", "page", "attempt"])
+    whole_hourly = landing_stream.hourly_throughput(P.parse_pages(distinct))
+    assert sorted(map(tuple, hourly.collect()), key=str) == sorted(
+        map(tuple, whole_hourly.collect()), key=str
+    )
