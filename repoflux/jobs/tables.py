@@ -153,8 +153,13 @@ def export_repositories_to_database(
     db = url or _memory_db("repositories")
     rows = tables.repositories(spark, root).select(*CLEAN_COLUMNS)
     database.write_jdbc(rows, db, "repositories", properties)
+    if not database.db_table_exists(spark, db, "repositories", properties):
+        # Nothing was ever written: an empty input leaves no table behind.
+        return rows.limit(0)
     back = database.read_db_table(spark, db, "repositories", properties, partition_column="id")
-    return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in CLEAN_COLUMNS])
+    return back.select(
+        *[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in CLEAN_COLUMNS]
+    )
 
 
 def publish_metrics_to_database(
@@ -166,7 +171,8 @@ def publish_metrics_to_database(
     rows = []
     for name, fn in METRIC_TABLES.items():
         database.write_jdbc(fn(repos), db, name, properties)
-        rows.append((name, database.count_db_table(spark, db, name, properties)))
+        exists = database.db_table_exists(spark, db, name, properties)
+        rows.append((name, database.count_db_table(spark, db, name, properties) if exists else 0))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

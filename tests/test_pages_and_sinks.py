@@ -267,3 +267,15 @@ def test_audit_and_throughput_streams_with_late_files(spark, landed, tmp_path):
     assert sorted(map(tuple, hourly.collect()), key=str) == sorted(
         map(tuple, whole_hourly.collect()), key=str
     )
+
+
+def test_database_jobs_with_an_empty_table(spark, tmp_path):
+    from repoflux.jobs import tables as jobs
+    from repoflux.sources import schemas
+
+    root = tmp_path / "empty"
+    spark.createDataFrame([], schemas.REPOSITORIES).write.parquet(str(root / "repositories.parquet"))
+    url = "jdbc:derby:memory:repoflux_empty_test;create=true"
+    assert jobs.export_repositories_to_database(spark, str(root), url).count() == 0
+    counts = {r[0]: r[1] for r in jobs.publish_metrics_to_database(spark, str(root), url).collect()}
+    assert counts == {"daily_repo_metrics": 0, "language_summary": 0, "top_creators": 0}
