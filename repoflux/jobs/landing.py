@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repoflux.functions.columns import try_instant
+from repoflux.functions.columns import try_instant, window_end, window_start
 from repoflux.operators import audit
 from repoflux.operators import pages as P
 from repoflux.operators.timeline import covered_seconds, sessionize
 from repoflux.sources import tables
+from repoflux.sources.schemas import ITEM_FIELDS
 
 SESSION_GAP_SECONDS = 30 * 60
 YEAR = ("2025-01-01", "2025-12-31")
@@ -104,8 +105,8 @@ def items_outside_window(spark: SparkSession, root: str) -> DataFrame:
     items = P.landed_items(annotated).withColumn(
         "_t", F.unix_seconds(try_instant("created_at"))
     )
-    lo = F.unix_seconds(P.window_start("query"))
-    hi = F.unix_seconds(P.window_end("query"))
+    lo = F.unix_seconds(window_start("query"))
+    hi = F.unix_seconds(window_end("query"))
     items = items.withColumns({"_lo": lo, "_hi": hi})
     off = F.when(F.col("_t") < F.col("_lo"), F.col("_lo") - F.col("_t")).when(
         F.col("_t") > F.col("_hi"), F.col("_t") - F.col("_hi")
@@ -127,8 +128,6 @@ def items_outside_window(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_order_violations(spark: SparkSession, root: str) -> DataFrame:
     """Landed items newer than the nearest earlier dated item of their search."""
-    from pyspark.sql import Window
-
     items = P.landed_items(_annotated(spark, root)).withColumn(
         "_t", try_instant("created_at")
     )
@@ -145,7 +144,7 @@ def cross_page_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Repositories a search returned more than once, with their pages."""
     annotated = _annotated(spark, root)
     items = P.explode_items(annotated)
-    content = F.struct(*[F.col(f.name) for f in P.ITEM_FIELDS])
+    content = F.struct(*[F.col(f.name) for f in ITEM_FIELDS])
     grouped = (
         items.where(F.col("id").isNotNull())
         .groupBy("query", "id")

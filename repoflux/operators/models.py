@@ -14,9 +14,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     HashingTF,
+    Interaction,
     OneHotEncoder,
     RegexTokenizer,
-    SQLTransformer,
     StringIndexer,
     VectorAssembler,
 )
@@ -229,16 +229,21 @@ def daily_series(repos: DataFrame) -> DataFrame:
 
 
 def forecast_pipeline() -> Pipeline:
+    """Log rows per day ~ owner type + weekday + a trend slope per owner type
+    (the day index times the one-hot owner type), fitted with a Huber loss."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="_dow", outputCol="_dow_idx"),
             StringIndexer(inputCol="user_type", outputCol="_type_idx", handleInvalid="keep"),
             OneHotEncoder(
-                inputCols=["_dow_idx", "_type_idx"], outputCols=["_dow_vec", "_type_vec"]
+                inputCols=["_dow_idx", "_type_idx"],
+                outputCols=["_dow_vec", "_type_vec"],
+                dropLast=False,
             ),
-            SQLTransformer(statement="SELECT *, _t * _type_idx AS _t_type FROM __THIS__"),
+            VectorAssembler(inputCols=["_t"], outputCol="_t_vec"),
+            Interaction(inputCols=["_t_vec", "_type_vec"], outputCol="_t_by_type"),
             VectorAssembler(
-                inputCols=["_t", "_t_type", "_dow_vec", "_type_vec"], outputCol="features"
+                inputCols=["_t_by_type", "_dow_vec", "_type_vec"], outputCol="features"
             ),
             LinearRegression(featuresCol="features", labelCol="_y", loss="huber"),
         ]

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repoflux.functions.columns import try_instant, window_end, window_start
+from repoflux.functions.columns import window_end, window_start
 from repoflux.sources.schemas import ITEM_FIELDS, PAGE_BODY
 
 OUTCOMES = ("lost", "capped", "http_error", "invalid", "empty", "ok")
@@ -240,8 +240,3 @@ def search_windows(annotated: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"window_start": window_start("query"), "window_end": window_end("query")})
     )
-
-
-def items_with_instants(items: DataFrame) -> DataFrame:
-    """Landed items with ``created`` as an instant (NULL when not parseable)."""
-    return items.withColumn("created", try_instant("created_at"))
