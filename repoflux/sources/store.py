@@ -65,15 +65,18 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = "fetch_da
     return True
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str = "fetch_date") -> bool:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: str = "fetch_date", staged: bool = False
+) -> bool:
     """Replace only the partitions of ``path`` that ``df`` has rows for,
-    keeping every other partition as stored; skip when empty."""
-    staged = materialize(df)
-    if staged.isEmpty():
+    keeping every other partition as stored; skip when empty. ``staged``
+    says ``df`` is already a checkpoint, so it is not computed again."""
+    rows = df if staged else materialize(df)
+    if rows.isEmpty():
         log.warning("no rows to store; %s left as it was", path)
         return False
     (
-        by_partition(staged, partition_by)
+        by_partition(rows, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)

@@ -97,7 +97,7 @@ def replace_days(spark: SparkSession, fresh: DataFrame, target: str, days: list)
                 "fetch_date"
             ).parquet(target)
             return
-    replace_partitions(fresh, target)
+    replace_partitions(fresh, target, staged=True)
 
 
 def stream_pages(
