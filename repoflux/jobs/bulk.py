@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repoflux.operators import audit, cleaning, pages, selection
 from repoflux.session import run_folder
-from repoflux.sources.store import by_partition
+from repoflux.sources.store import by_partition, materialize
 from repoflux.sources import tables
 
 
@@ -80,7 +80,7 @@ def quarantine_rejected_items(
     under the checkpoint root. Returns one row per raw record.
     """
     target = quarantine or f"{run_folder(spark, 'quarantine_rejected_items')}/quarantine"
-    tagged = cleaning.tag_rejections(tables.repo_items(spark, root)).checkpoint(eager=True)
+    tagged = materialize(cleaning.tag_rejections(tables.repo_items(spark, root)))
     (
         by_partition(tagged.where(F.col("reason").isNotNull()), "fetch_date")
         .write.mode("overwrite")

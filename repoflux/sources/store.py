@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from repoflux.session import checkpoint_root
+
 log = logging.getLogger(__name__)
 
 
@@ -45,7 +47,12 @@ def by_partition(df: DataFrame, column: str | None) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute all rows now into a reliable checkpoint and cut the lineage."""
+    """Compute all rows now into a reliable checkpoint and cut the lineage.
+
+    The checkpoint lives under the cluster's checkpoint folder (see
+    :func:`repoflux.session.checkpoint_root`), so it survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
