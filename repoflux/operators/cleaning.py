@@ -265,18 +265,18 @@ def tag_rejections(
     ids never lands in one task.
     """
     items, batch = _with_batch(items, batch_cols)
-    ok = flags_pass()
-    flagged = items.where(~ok).withColumn("reason", F.lit("flag"))
-    cand = items.where(ok)
-
+    items = items.withColumn("_ok", flags_pass())
+    ok = F.col("_ok")
     id_null = F.col("id").isNull()
     position = F.struct(*[F.col(c) for c in order])
-    w = Window.partitionBy(*batch, "id", *[F.when(id_null, F.col(c)) for c in order]).orderBy(
-        *order
-    )
-    ranked = cand.withColumn("_rank", F.row_number().over(w))
+    # Flagged rows rank among themselves (the flag is part of the key), so
+    # one window serves every row and the records are scanned once for it.
+    w = Window.partitionBy(
+        *batch, "_ok", "id", *[F.when(id_null, F.col(c)) for c in order]
+    ).orderBy(*order)
+    ranked = items.withColumn("_rank", F.row_number().over(w))
     first_null = (
-        cand.where(id_null).groupBy(*batch).agg(F.min(position).alias("_first_null"))
+        items.where(ok & id_null).groupBy(*batch).agg(F.min(position).alias("_first_null"))
     )
     ranked = ranked.join(per_batch(first_null, batch), batch, "left")
     is_first = (F.col("_rank") == 1) & (~id_null | (position == F.col("_first_null")))
@@ -286,11 +286,12 @@ def tag_rejections(
         | F.col("owner.id").isNull()
         | F.col("owner.type").isNull()
     )
-    tagged = ranked.withColumn(
+    out = ranked.withColumn(
         "reason",
-        F.when(~is_first, F.lit("duplicate")).when(key_missing, F.lit("null_key")),
-    ).drop("_rank", "_first_null")
-    out = flagged.unionByName(tagged)
+        F.when(~ok, F.lit("flag"))
+        .when(~is_first, F.lit("duplicate"))
+        .when(key_missing, F.lit("null_key")),
+    ).drop("_rank", "_first_null", "_ok")
     if not batch_cols:
         out = out.drop(_BATCH)
     return out
