@@ -10,6 +10,7 @@ from repoflux.llm import (
     byte_bpe,
     licences,
     mixing,
+    near_duplicates,
     quality,
     sharding,
     token_blocks,
@@ -59,6 +60,11 @@ def shard_shuffle(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def near_duplicates_by_document(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, at similarity 0.85."""
+    return near_duplicates.group_near_duplicates(_table(spark, root, "documents"), min_similarity=85)
+
+
 def packed_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokenize all documents into a packed table, read it back and checksum every document."""
     path = session.run_folder(spark, "token-blocks")
