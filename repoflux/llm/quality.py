@@ -87,26 +87,19 @@ def _common_word_distance(references: Mapping[str, Mapping[str, float]]) -> Colu
     return F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, by_language)
 
 
-def judge_quality(
+def _judged(
     docs: DataFrame,
-    references: Mapping[str, Mapping[str, float]] = COMMON_WORDS,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    lang_col: str = "lang",
+    references: Mapping[str, Mapping[str, float]],
+    id_col: str,
+    text_col: str,
+    lang_col: str,
 ) -> DataFrame:
-    """One row per row of ``docs`` with its counts, distances and whether to keep it.
-
-    A text fails the base rules with under 50 words, or if more than half of its
-    words lie in repeated 3-word windows. It fails the distances if its characters
-    are unlike prose, or, from 200 words on, if its common words are unlike those of
-    its language. Languages without a reference are judged by characters alone.
-    A null text has no words and fails. Windows are compared by 64-bit hash within a
-    text. Everything is computed within the row: no shuffle, no Python.
-    """
+    """The columns of ``judge_quality`` and ``row``, the whole row judged."""
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         F.col(lang_col).alias("lang"),
+        F.struct(*(docs[name] for name in docs.columns)).alias("row"),
     )
     rows = rows.withColumn("words", F.array_remove(F.split("text", _SPACE), ""))
     rows = rows.select(
@@ -145,6 +138,7 @@ def judge_quality(
         length("text") - length("packed"),
     )
     rows = rows.select(
+        "row",
         "doc_id",
         "n_words",
         length("packed").cast("long").alias("word_chars"),
@@ -166,3 +160,36 @@ def judge_quality(
         F.coalesce("common_word_distance", F.lit(0.0)) <= MAX_COMMON_DISTANCE
     )
     return rows.select("*", failed.alias("base_failed"), (~failed & close).alias("kept"))
+
+
+def judge_quality(
+    docs: DataFrame,
+    references: Mapping[str, Mapping[str, float]] = COMMON_WORDS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+) -> DataFrame:
+    """One row per row of ``docs`` with its counts, distances and whether to keep it.
+
+    A text fails the base rules with under 50 words, or if more than half of its
+    words lie in repeated 3-word windows. It fails the distances if its characters
+    are unlike prose, or, from 200 words on, if its common words are unlike those of
+    its language. Languages without a reference are judged by characters alone.
+    A null text has no words and fails. Windows are compared by 64-bit hash within a
+    text. Everything is computed within the row: no shuffle, no Python.
+    """
+    return _judged(docs, references, id_col, text_col, lang_col).drop("row")
+
+
+def keep_good_texts(
+    docs: DataFrame,
+    references: Mapping[str, Mapping[str, float]] = COMMON_WORDS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    judged = _judged(docs, references, id_col, text_col, lang_col)
+    # A filter does not move below a row number, so each step is computed once a row.
+    numbered = judged.select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return numbered.where("kept AND number >= 0").select("row.*")

@@ -12,6 +12,7 @@ from repoflux.llm import (
     mixing,
     near_duplicates,
     quality,
+    repeated_passages,
     sharding,
     token_blocks,
     url_filter,
@@ -106,3 +107,16 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page's URL by rules and by combinations mined from their verdicts."""
     return url_filter.judge_urls(_table(spark, root, "pages"))
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that also stand elsewhere."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    cut = repeated_passages.remove_spans(docs, repeated_passages.find_repeats(docs))
+    return cut.select(
+        "doc_id",
+        "cut.n_bytes",
+        "cut.n_removed",
+        "cut.n_spans",
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,12 +25,15 @@ from tokenizers import Tokenizer
 #: A block ends with the document that reaches this many tokens.
 BLOCK_TOKENS = 1 << 18
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+#: Characters of text whose words are looked up together.
+_AT_ONCE = 1 << 21
 
 _IDS = np.dtype("<u4")
 # str.split() also splits at these, which tokenizers treat as text.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _ENDING = ".,;:!?"
+_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 
 def bits_for(vocabulary: int) -> int:
@@ -63,7 +67,7 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that drops white space, remembering words.
+    """Encodes texts with a tokenizer that drops white space and case, remembering words.
 
     Such a tokenizer never looks past a word, so the ids of a text are those of its
     words. If it also cuts between letters and the punctuation after them, the two
@@ -80,41 +84,43 @@ class WordTokenizer:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, _IDS).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers."""
-        if _SEPARATORS.search(text):
-            return self.whole(text)
-        words = text.split()
-        new = set(words).difference(self.words)
-        if new:
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words.clear()
-                self.parts.clear()
-                new = set(words)
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit integers."""
+        # The tokenizer lower-cases as well; doing so first leaves fewer different words.
+        texts = [text.encode().translate(_LOWER).decode() for text in texts]
+        split = [None if _SEPARATORS.search(text) else text.split() for text in texts]
+        used = set().union(*filter(None, split))
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts.clear()
+        self._learn(used.difference(self.words))
+        for text, words in zip(texts, split):
+            yield self.whole(text) if words is None else b"".join(map(self.words.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
         split = {}
         for word in words:
             stem = word.rstrip(_ENDING)
-            if stem.isascii() and stem.isalpha():
-                split[word] = (stem.lower(), word[len(stem) :])
+            if stem.isalpha():
+                split[word] = (stem, word[len(stem) :])
             else:
                 self.words[word] = self.whole(word)
         stems = list({stem for stem, _ in split.values()}.difference(self.parts))
-        if stems:  # one call for all: each stem is one word to the tokenizer
+        if stems:  # one call for all: to the tokenizer, each stem is one word
             encoding = self.tokenizer.encode(" ".join(stems), add_special_tokens=False)
-            ids, owners = np.array(encoding.ids, _IDS), np.array(encoding.word_ids)
-            ends = np.flatnonzero(np.diff(owners, append=owners[-1] + 1)) + 1
-            start = 0
-            for stem, end in zip(stems, ends.tolist(), strict=True):
-                self.parts[stem] = ids[start:end].tobytes()
-                start = end
-        for word, (stem, ending) in split.items():
-            if ending not in self.parts:
-                self.parts[ending] = self.whole(ending)
-            self.words[word] = self.parts[stem] + self.parts[ending]
+            ids, owners = np.array(encoding.ids, _IDS).tobytes(), np.array(encoding.word_ids)
+            ends = (4 * (np.flatnonzero(np.diff(owners, append=-1)) + 1)).tolist()
+            if len(ends) == len(stems):
+                self.parts.update(
+                    (stem, ids[start:end]) for stem, start, end in zip(stems, [0, *ends], ends)
+                )
+            else:  # a letter came apart when lower-cased
+                self.parts.update((stem, self.whole(stem)) for stem in stems)
+        for ending in {ending for _, ending in split.values()}.difference(self.parts):
+            self.parts[ending] = self.whole(ending)
+        parts = self.parts
+        self.words.update((word, parts[stem] + parts[end]) for word, (stem, end) in split.items())
 
 
 @lru_cache(maxsize=2)
@@ -122,6 +128,18 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _stretches(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column, null as empty, in lists of bounded length."""
+    texts, length = [], 0
+    for text in column:
+        texts.append(text.as_py() or "")
+        length += len(texts[-1])
+        if length >= _AT_ONCE:
+            yield texts
+            texts, length = [], 0
+    yield texts
+
+
 def vocabulary_size(tokenizer_path: str) -> int:
     """One more than the highest id, added tokens included."""
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -156,7 +174,7 @@ def write_token_blocks(
     The rows are dealt out by ranges of ids, and each task packs its range block by
     block, so no task holds more than a block beyond its input. A null text has only
     the end id; null ids come first; rows with equal ids keep one place each. The
-    tokenizer must drop white space, and its file must be on every worker.
+    tokenizer must drop white space and case, and its file must be on every worker.
     """
     bits = bits_for(max(vocabulary_size(tokenizer_path), end_id + 1))
     end = np.array([end_id], _IDS).tobytes()
@@ -178,8 +196,9 @@ def write_token_blocks(
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokenizer.encode(text.as_py() or "") + end
+            encoded = (ids for texts in _stretches(batch["text"]) for ids in tokenizer.encode_all(texts))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+                ids += end
                 doc_ids.append(doc_id)
                 ends.append((ends[-1] if ends else 0) + len(ids) // 4)
                 pieces.append(ids)
