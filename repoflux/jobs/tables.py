@@ -38,8 +38,14 @@ def _seed_repositories(spark: SparkSession, root: str, target: str) -> None:
     store.seed_table(tables.repositories(spark, root), target)
 
 
-def _memory_db(label: str) -> str:
-    """An embedded in-memory Derby database private to this Spark JVM."""
+def _memory_db(spark: SparkSession, label: str) -> str:
+    """An embedded in-memory Derby database private to this Spark JVM.
+
+    On a cluster every executor would write to a database of its own, so there a
+    URL is required.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("pass the url of a database that all executors reach")
     return f"jdbc:derby:memory:{label}_{uuid.uuid4().hex[:8]};create=true"
 
 
@@ -66,7 +72,7 @@ def full_load_and_refresh(spark: SparkSession, root: str, warehouse: str | None
         counts = metric_tables.refresh_metric_tables(spark, stored, f"{wh}/metrics")
         for r in counts.collect():
             log.info("refreshed %s: %d rows", r["table_name"], r["row_count"])
-    return spark.read.parquet(f"{wh}/metrics/daily_repo_metrics")
+    return store.read_table(spark, f"{wh}/metrics/daily_repo_metrics")
 
 
 def resume_backfill_after_stop(
@@ -134,10 +140,8 @@ def incremental_daily_metrics(spark: SparkSession, root: str, warehouse: str | N
     metrics_path = f"{wh}/metrics/daily_repo_metrics_by_date"
     if warehouse is None:
         _seed_repositories(spark, root, target)
-        initial = METRIC_TABLES["daily_repo_metrics"](spark.read.parquet(target))
-        store.by_partition(initial, "creation_date").write.mode("overwrite").partitionBy(
-            "creation_date"
-        ).parquet(metrics_path)
+        initial = METRIC_TABLES["daily_repo_metrics"](store.read_table(spark, target))
+        store.seed_table(initial, metrics_path, "creation_date")
     first, last = PAGE_LOAD_DAYS
     after, changed = loads.load_page_days_tracked(
         spark, tables.search_pages(spark, root), target, first, last
@@ -150,7 +154,7 @@ def export_repositories_to_database(
 ) -> DataFrame:
     """Copy the stored repositories table (without ``fetch_date``) into the
     database table ``repositories``, replacing its contents."""
-    db = url or _memory_db("repositories")
+    db = url or _memory_db(spark, "repositories")
     rows = tables.repositories(spark, root).select(*CLEAN_COLUMNS)
     database.write_jdbc(rows, db, "repositories", properties)
     if not database.db_table_exists(spark, db, "repositories", properties):
@@ -166,7 +170,7 @@ def publish_metrics_to_database(
     spark: SparkSession, root: str, url: str | None = None, properties: dict | None = None
 ) -> DataFrame:
     """Write the three metric tables into database tables of the same names."""
-    db = url or _memory_db("metrics")
+    db = url or _memory_db(spark, "metrics")
     repos = tables.repositories(spark, root)
     rows = []
     for name, fn in METRIC_TABLES.items():
@@ -193,7 +197,7 @@ def compact_landing(spark: SparkSession, root: str, warehouse: str | None = None
     target = f"{wh}/search_pages"
     counted = P.annotate(tables.search_pages(spark, root)).where("is_final").select(*P.LANDED_COLUMNS)
     store.replace_table(counted, target)
-    return spark.read.parquet(target).select(*P.LANDED_COLUMNS)
+    return store.read_or_empty(spark, target, counted.schema)
 
 
 def quarantine_bad_pages(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def _language_text(df: DataFrame) -> DataFrame:
 def language_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="language", outputCol="label", handleInvalid="skip"),
+            StringIndexer(inputCol="language", outputCol="label", handleInvalid="keep"),
             RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+"),
             HashingTF(inputCol="_words", outputCol="features", numFeatures=HASH_FEATURES),
             NaiveBayes(smoothing=1.0, modelType="multinomial"),
@@ -77,9 +77,20 @@ def language_pipeline() -> Pipeline:
 def language_model(repos: DataFrame, holdout_share: float = HOLDOUT_SHARE):
     """Train on repositories with a known language; returns the fitted
     pipeline and its held-out accuracy next to the most-common-language
-    baseline, as a one-row DataFrame."""
+    baseline, as a one-row DataFrame. Held-out languages that training never saw
+    count as misses. Spellings that differ in case or outer spaces are one
+    language, named as it is spelled most often."""
+    spelled = repos.where((F.col("language") != UNKNOWN_LANGUAGE) & (F.trim("language") != ""))
+    key = F.lower(F.trim("language"))
+    # One row per language.
+    names = (
+        spelled.groupBy(key.alias("_key"), "language")
+        .count()
+        .groupBy("_key")
+        .agg(F.max_by("language", F.struct("count", "language")).alias("_name"))
+    )
     known = _language_text(
-        repos.where((F.col("language") != UNKNOWN_LANGUAGE) & (F.col("language") != ""))
+        spelled.withColumn("_key", key).join(names, "_key").withColumn("language", F.col("_name"))
     )
     test_mask = holdout("id", holdout_share)
     train, test = known.where(~test_mask), known.where(test_mask)
@@ -100,8 +111,7 @@ def predict_missing_language(repos: DataFrame) -> DataFrame:
     model, _ = language_model(repos)
     labels = model.stages[0].labels
     unknown = _language_text(repos.where(F.col("language") == UNKNOWN_LANGUAGE))
-    # The indexer skips rows whose label it has not seen; score with the
-    # later stages only.
+    # These rows have no label; score with the later stages only.
     scored = model.stages[1].transform(unknown)
     scored = model.stages[2].transform(scored)
     scored = model.stages[3].transform(scored)

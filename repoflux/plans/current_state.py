@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoflux.sources.schemas import STORED_COLUMNS
-from repoflux.sources.store import materialize, table_exists
+from repoflux.sources.store import read_table, seed_table, table_exists
 
 CURRENT_COLUMNS = STORED_COLUMNS + ["source"]
 
@@ -57,11 +57,11 @@ def merge_current(spark: SparkSession, path: str, updates: DataFrame, seed: Data
     """Merge ``updates`` (clean rows with a ``source``) into the current-state
     table at ``path``, creating it from ``seed`` the first time."""
     if table_exists(spark, path):
-        state = spark.read.parquet(path).select(*CURRENT_COLUMNS)
+        state = read_table(spark, path).select(*CURRENT_COLUMNS)
     elif seed is not None:
         state = seed.select(*CURRENT_COLUMNS)
     else:
         state = updates.limit(0).select(*CURRENT_COLUMNS)
-    merged = materialize(choose_current(state.unionByName(updates.select(*CURRENT_COLUMNS))))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    merged = choose_current(state.unionByName(updates.select(*CURRENT_COLUMNS)))
+    seed_table(merged, path, partition_by=None)
+    return read_table(spark, path).select(*CURRENT_COLUMNS)

@@ -1,6 +1,6 @@
 """Loads of the stored repositories table: full rebuilds and daily loads.
 
-The stored table is a Parquet folder partitioned by ``fetch_date``. Full
+The stored table is partitioned by ``fetch_date``. Full
 rebuilds replace it whole; daily loads replace only the days that receive
 rows, so history stays and a repeated load changes nothing.
 """
@@ -8,9 +8,9 @@ rows, so history stays and a repeated load changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import logging
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,18 @@ from repoflux.operators.cleaning import clean_items
 from repoflux.sources import schemas
 from repoflux.sources.store import (
     materialize,
+    publish,
     read_or_empty,
     replace_partitions,
     replace_table,
-    seed_table,
+    write_version,
 )
 
 log = logging.getLogger(__name__)
 
 PAGE_ORDER = ("query", "page", "position")
+#: Days that the resumable backfill cleans in one job.
+DAYS_PER_GROUP = 31
 
 
 class HttpErrorEnding(RuntimeError):
@@ -149,13 +152,6 @@ def load_page_days_tracked(
     return read_or_empty(spark, target, schemas.REPOSITORIES), changed.distinct()
 
 
-def load_days(df: DataFrame, path: str) -> bool:
-    """Add the days of ``df`` to the stored table at ``path``, replacing those
-    days and keeping every other day; safe to repeat. Returns whether rows
-    were written (an empty ``df`` changes nothing)."""
-    return replace_partitions(df, path)
-
-
 def load_bulk_days(
     spark: SparkSession,
     items: DataFrame,
@@ -195,12 +191,12 @@ def resume_backfill(
 
     ``progress`` is a Parquet table of committed days. A restarted run with
     the same arguments reads only the pages of uncommitted days and continues
-    with the first of them; a day that was written but not yet recorded is
-    simply written again (a per-day overwrite), so no day is lost or
-    doubled. The clean rows of all remaining days are computed in one job and
-    staged by day next to ``progress``, so each commit reads one partition.
-    ``max_days`` stops after that many commits, as an interruption would. A
-    day with a search ending on an HTTP error fails without committing.
+    with the first of them; a day that was published but not yet recorded is
+    simply published again, so no day is lost or doubled. Days are cleaned in
+    groups; where a group fails, its days are cleaned one by one, so that all
+    days before the faulty one are committed. ``max_days`` stops after that many
+    commits, as an interruption would. A day with a search ending on an HTTP
+    error fails without committing.
     """
     # Committed days: one row per calendar day at most.
     done = sorted(
@@ -214,23 +210,29 @@ def resume_backfill(
         for r in P.http_error_endings(annotated).select("fetch_date").distinct().collect()
     }
     all_days = sorted(r["fetch_date"] for r in annotated.select("fetch_date").distinct().collect())
-    staging = f"{progress}_staging/{uuid.uuid4().hex[:12]}"
-    seed_table(clean_landed(annotated), staging)
-    committed = 0
-    for day in all_days:
-        if max_days is not None and committed >= max_days:
-            break
-        if day in bad_days:
-            raise HttpErrorEnding(f"a search of {day} ended on an HTTP error")
-        rows = spark.read.schema(schemas.REPOSITORIES).parquet(staging).where(
-            F.col("fetch_date") == F.lit(day)
-        )
-        replace_partitions(rows, target)
-        spark.createDataFrame([(day, dt.datetime.now(dt.timezone.utc))], _PROGRESS).write.mode(
-            "append"
-        ).parquet(progress)
-        committed += 1
-        log.info("committed %s", day)
+    good_days = list(itertools.takewhile(lambda day: day not in bad_days, all_days))[:max_days]
+
+    def commit(days: list[dt.date]) -> None:
+        rows = clean_landed(annotated.where(F.col("fetch_date").isin(days)))
+        try:
+            version = write_version(rows, target, "fetch_date")
+        except Exception:
+            if len(days) == 1:
+                raise
+            for day in days:
+                commit([day])
+            return
+        for day in days:
+            publish(spark, target, version, "fetch_date", [day])
+            spark.createDataFrame([(day, dt.datetime.now(dt.timezone.utc))], _PROGRESS).write.mode(
+                "append"
+            ).parquet(progress)
+            log.info("committed %s", day)
+
+    for start in range(0, len(good_days), DAYS_PER_GROUP):
+        commit(good_days[start : start + DAYS_PER_GROUP])
+    if len(good_days) < len(all_days) and (max_days is None or len(good_days) < max_days):
+        raise HttpErrorEnding(f"a search of {all_days[len(good_days)]} ended on an HTTP error")
     return read_or_empty(spark, target, schemas.REPOSITORIES)
 
 

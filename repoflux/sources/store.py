@@ -1,18 +1,21 @@
-"""Writers for the stored tables: full replace, per-day replace, plain write.
-
-Every writer first computes all rows into a reliable checkpoint (under the
-cluster's checkpoint folder), so that a failure while computing, such as a
-malformed timestamp, stops the job before the stored table is touched, and
-the lost executors of a long job cost a recomputation of one stage, not the
-loss of the table. Empty results never replace anything.
+"""Stored tables that are replaced by publishing a new version.
+
+Rows are written once, as Parquet, to a new folder ``version=<number>`` below the
+table. A log then says which partitions, or that all of them, are read from that
+version; a log entry is one file, so it appears in one step. A write that fails
+leaves the table as it was, and a reader that opened the table before a
+replacement keeps its rows. Old versions stay until they are cleaned up outside
+this library. One job at a time may write a table.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repoflux.session import checkpoint_root
@@ -20,19 +23,67 @@ from repoflux.session import checkpoint_root
 log = logging.getLogger(__name__)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table is stored at ``path``."""
+# One row per partition that a version provides; no column means the whole table.
+_LOG = "version bigint, column string, value string"
+
+
+def _claims(spark: SparkSession, path: str) -> list | None:
+    """Log entries that still count, or None for a plain Parquet folder.
+
+    Bounded by the partitions replaced since the last full replacement.
+    """
     try:
-        spark.read.parquet(path).schema
+        log = spark.read.schema(_LOG).parquet(f"{path}/_log")
     except AnalysisException:
-        return False
-    return True
+        return None
+    full = log.where("column IS NULL").agg(F.max("version")).first()[0] or 0
+    return log.where(F.col("version") >= full).collect()
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a readable table is stored at ``path``."""
+    if _claims(spark, path):
+        return True
+    try:
+        columns = spark.read.parquet(path).columns
+    except AnalysisException:
+        return False
+    return "version" not in columns  # else written, but never published
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The published rows of the table at ``path``; also reads a plain Parquet folder."""
+    claims = _claims(spark, path)
+    if claims is None:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if schema:
+        fields = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
+        rows = spark.read.schema(fields).parquet(path)
+    else:
+        rows = spark.read.parquet(path)
+    latest: dict[str, int] = {}
+    for claim in sorted(claims, key=lambda c: c["version"]):
+        if claim["column"]:
+            latest[claim["value"]] = claim["version"]
+    full = [c["version"] for c in claims if not c["column"]]
+    wanted = F.col("version").isin(full)
+    column = next((c["column"] for c in claims if c["column"]), None)
+    if column:
+        value = F.coalesce(F.col(column).cast("string"), F.lit(""))
+        wanted = wanted & ~value.isin(list(latest))
+        for version in set(latest.values()):
+            own = [v for v, owner in latest.items() if owner == version]
+            wanted = wanted | ((F.col("version") == version) & value.isin(own))
+    rows = rows.where(wanted)
+    return rows.select(*schema.fieldNames()) if schema else rows.drop("version")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` if none exists."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return read_table(spark, path, schema)
     return spark.createDataFrame([], schema)
 
 
@@ -56,45 +107,66 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_version(df: DataFrame, path: str, partition_by: str | None) -> int:
+    """Write ``df`` to a new version of the table, not yet read by anyone."""
+    version = time.time_ns()
+    writer = by_partition(df, partition_by).write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path}/version={version}")
+    return version
+
+
+def written(df: DataFrame, path: str, version: int) -> DataFrame:
+    """The rows of one version, published or not."""
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/version={version}")
+
+
+def publish(
+    spark: SparkSession,
+    path: str,
+    version: int,
+    partition_by: str | None = None,
+    values: list | None = None,
+) -> None:
+    """Read the whole table, or the partitions ``values``, from ``version`` on."""
+    if values is None:
+        rows = [(version, None, None)]
+    else:
+        rows = [(version, partition_by, "" if v is None else str(v)) for v in values]
+    spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").parquet(f"{path}/_log")
+
+
 def replace_table(df: DataFrame, path: str, partition_by: str | None = "fetch_date") -> bool:
     """Replace the whole table at ``path`` with ``df``; skip when empty.
 
-    Returns whether the table was written.
+    Returns whether the table was replaced.
     """
-    staged = materialize(df)
-    if staged.isEmpty():
+    version = write_version(df, path, partition_by)
+    if written(df, path, version).isEmpty():
         log.warning("no rows to store; %s left as it was", path)
         return False
-    writer = by_partition(staged, partition_by).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    publish(df.sparkSession, path, version)
     return True
 
 
 def replace_partitions(
-    df: DataFrame, path: str, partition_by: str = "fetch_date", staged: bool = False
+    df: DataFrame, path: str, partition_by: str = "fetch_date", also: list | None = None
 ) -> bool:
-    """Replace only the partitions of ``path`` that ``df`` has rows for,
-    keeping every other partition as stored; skip when empty. ``staged``
-    says ``df`` is already a checkpoint, so it is not computed again."""
-    rows = df if staged else materialize(df)
-    if rows.isEmpty():
+    """Replace only the partitions of ``path`` that ``df`` has rows for, keeping
+    every other partition as stored. Partitions listed in ``also`` are replaced
+    even if ``df`` has no rows for them. Skip when there are none."""
+    version = write_version(df, path, partition_by)
+    # One value per partition of the new rows: bounded by the calendar.
+    found = written(df, path, version).select(partition_by).distinct().collect()
+    values = {r[0] for r in found} | set(also or ())
+    if not values:
         log.warning("no rows to store; %s left as it was", path)
         return False
-    (
-        by_partition(rows, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    publish(df.sparkSession, path, version, partition_by, list(values))
     return True
 
 
 def seed_table(df: DataFrame, path: str, partition_by: str | None = "fetch_date") -> None:
-    """Write ``df`` as the initial contents of a stored table."""
-    writer = by_partition(df, partition_by).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    """Store ``df`` as the whole contents of a table, even if it is empty."""
+    publish(df.sparkSession, path, write_version(df, path, partition_by))

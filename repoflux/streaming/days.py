@@ -6,11 +6,9 @@ all of its rows so far and replaces that day in the output table. This is
 exactly the batch job restricted to the affected days, so when the stream
 has read the whole landing table the output equals the batch result.
 
-Restarts resume from the streaming checkpoint. A micro-batch that is
-replayed after a failure appends its rows to the copy a second time; the
-recomputation treats identical landed rows as one (the page rules count
-identical attempts once, the cleaning keeps one row per arrival position),
-so replays change nothing.
+Restarts resume from the streaming checkpoint. Each micro-batch has a folder of
+its own in the copy, which a replay after a failure writes anew, so replays
+change nothing.
 """
 
 from __future__ import annotations
@@ -28,8 +26,8 @@ from repoflux.session import prepare
 from repoflux.sources import schemas
 from repoflux.sources.store import (
     by_partition,
-    materialize,
     read_or_empty,
+    read_table,
     replace_partitions,
     table_exists,
 )
@@ -54,7 +52,9 @@ def run_day_stream(
     stream = reader.parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        by_partition(batch, day_col).write.mode("append").partitionBy(day_col).parquet(landing)
+        by_partition(batch, day_col).write.mode("overwrite").partitionBy(day_col).parquet(
+            f"{landing}/batch={batch_id}"
+        )
         # The days of one micro-batch: bounded by the calendar.
         days = sorted(r[0] for r in batch.select(day_col).distinct().collect())
         if days:
@@ -71,33 +71,9 @@ def run_day_stream(
 
 def landed_days(spark: SparkSession, landing: str, schema: T.StructType, days: list) -> DataFrame:
     """The landed copy's rows of the given days (partition-pruned)."""
-    return spark.read.schema(schema).parquet(landing).where(F.col("fetch_date").isin(days))
-
-
-def replace_days(spark: SparkSession, fresh: DataFrame, target: str, days: list) -> None:
-    """Make the stored days ``days`` of ``target`` equal ``fresh``: replace
-    the days with rows, and drop stored days that now have none (a full
-    rewrite, needed only in that rare case)."""
-    fresh = materialize(fresh)
-    if table_exists(spark, target):
-        stored_days = {
-            r[0]
-            for r in spark.read.parquet(target)
-            .where(F.col("fetch_date").isin(days))
-            .select("fetch_date")
-            .distinct()
-            .collect()
-        }
-        fresh_days = {r[0] for r in fresh.select("fetch_date").distinct().collect()}
-        vanished = sorted(stored_days - fresh_days)
-        if vanished:
-            kept = spark.read.parquet(target).where(~F.col("fetch_date").isin(vanished))
-            rebuilt = materialize(kept.unionByName(fresh, allowMissingColumns=False))
-            by_partition(rebuilt, "fetch_date").write.mode("overwrite").partitionBy(
-                "fetch_date"
-            ).parquet(target)
-            return
-    replace_partitions(fresh, target, staged=True)
+    fields = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(fields).parquet(landing).select(*schema.fieldNames())
+    return rows.where(F.col("fetch_date").isin(days))
 
 
 def stream_pages(
@@ -105,20 +81,28 @@ def stream_pages(
 ) -> DataFrame:
     """Load landed search pages into ``state``/repositories as they arrive.
 
-    A search ending on an HTTP error stops the stream with an error and
-    leaves its day as stored before.
+    A day with a search that ends on an HTTP error stays as stored before until
+    more of its pages arrive. If such a day is left when all input is read, an
+    error is raised.
     """
+    blocked: set = set()
     landing = f"{state}/landing"
     target = f"{state}/repositories"
 
     def on_days(days: list) -> None:
         annotated = loads.annotate_landed(landed_days(spark, landing, schemas.SEARCH_PAGES, days))
-        loads.check_http_errors(annotated)
-        fresh = loads.clean_landed(annotated).select(*schemas.STORED_COLUMNS)
-        replace_days(spark, fresh, target, days)
+        failed = P.http_error_endings(annotated).select("fetch_date").distinct().collect()
+        blocked.difference_update(days)
+        blocked.update(r[0] for r in failed)
+        ready = [day for day in days if day not in blocked]
+        fresh = loads.clean_landed(annotated.where(F.col("fetch_date").isin(ready)))
+        replace_partitions(fresh.select(*schemas.STORED_COLUMNS), target, also=ready)
 
     run_day_stream(spark, source, schemas.SEARCH_PAGES, state, on_days,
                    max_files_per_trigger=max_files_per_trigger)
+    if blocked:
+        listed = ", ".join(map(str, sorted(blocked)))
+        raise loads.HttpErrorEnding(f"searches of these days end on an HTTP error: {listed}")
     return read_or_empty(spark, target, schemas.REPOSITORIES).select(*schemas.STORED_COLUMNS)
 
 
@@ -131,7 +115,7 @@ def stream_bulk(
 
     def on_days(days: list) -> None:
         raw = landed_days(spark, landing, schemas.REPO_ITEMS, days)
-        replace_days(spark, clean_items(raw), target, days)
+        replace_partitions(clean_items(raw), target, also=days)
 
     run_day_stream(spark, source, schemas.REPO_ITEMS, state, on_days,
                    max_files_per_trigger=max_files_per_trigger)
@@ -159,7 +143,7 @@ def stream_audit(
     def on_days(days: list) -> None:
         pages = landed_days(spark, landing, schemas.SEARCH_PAGES, days)
         audit = P.fetch_audit(P.annotate(pages)).select(*AUDIT_COLUMNS)
-        replace_days(spark, audit, target, days)
+        replace_partitions(audit, target, also=days)
 
     run_day_stream(spark, source, schemas.SEARCH_PAGES, state, on_days,
                    max_files_per_trigger=max_files_per_trigger)
@@ -169,4 +153,4 @@ def stream_audit(
             "fetch_date date, query string, total_count bigint, pages_kept bigint, "
             "items_kept bigint, end_outcome string, over_cap boolean",
         )
-    return spark.read.parquet(target).select(*AUDIT_COLUMNS)
+    return read_table(spark, target).select(*AUDIT_COLUMNS)

@@ -125,7 +125,7 @@ def test_resume_after_stop_equals_uninterrupted_backfill(spark, landed, tmp_path
     loads.resume_backfill(spark, landed, target, progress, max_days=2)
     # Two days are committed; the second yields no clean row, so stores nothing.
     assert spark.read.parquet(progress).count() == 2
-    assert spark.read.parquet(target).select("fetch_date").distinct().count() == 1
+    assert store.read_table(spark, target).select("fetch_date").distinct().count() == 1
     resumed = loads.resume_backfill(spark, landed, target, progress)
     whole = loads.backfill(spark, landed, str(tmp_path / "whole"))
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
@@ -165,7 +165,7 @@ def test_malformed_timestamp_leaves_the_stored_table(spark, edge_items, tmp_path
     bad = items_frame(spark, [item(1, 1, 1, BO, created_at="nope")])
     with pytest.raises(Exception, match="malformed timestamp"):
         loads.load_bulk(spark, bad, target)
-    assert spark.read.parquet(target).count() == 8
+    assert store.read_table(spark, target).count() == 8
 
 
 def test_metric_tables_stay_stale_until_refreshed(spark, edge_items, tmp_path):
@@ -177,7 +177,7 @@ def test_metric_tables_stay_stale_until_refreshed(spark, edge_items, tmp_path):
         metric_tables.create_metric_tables(spark, stored, root)
     day1 = edge_items.where(F.col("fetch_date") == dt.date(2025, 1, 1))
     stored = loads.load_bulk(spark, day1, repos_path)
-    assert spark.read.parquet(f"{root}/daily_repo_metrics").count() == 4
+    assert store.read_table(spark, f"{root}/daily_repo_metrics").count() == 4
     refreshed = {r[0]: r[1] for r in metric_tables.refresh_metric_tables(spark, stored, root).collect()}
     assert refreshed["daily_repo_metrics"] == 2
     again = {r[0]: r[1] for r in metric_tables.refresh_metric_tables(spark, stored, root).collect()}
