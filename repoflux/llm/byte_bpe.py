@@ -1,19 +1,21 @@
 """Byte-level BPE: encode texts by ranked merges of bytes, and decode ids.
 
-Texts are cut into words by a pattern, and each different word is merged once per worker:
-the adjacent pair of lowest rank becomes one piece until no pair has a rank.
+Texts are cut at white space, and the merges of each different chunk are worked out once per
+worker: the adjacent pair of lowest rank becomes one piece until no pair has a rank.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,50 +26,24 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNKS = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Chunks whose ids a worker remembers before it starts afresh.
 REMEMBERED_CHUNKS = 400_000
+#: Rows whose results are handed on together, which bounds what a worker holds.
+_ROWS_AT_ONCE = 256
 
 _IDS = np.dtype("<u4")
 
 
-def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word.
-
-    A round merges every occurrence of the best pair, left to right: merging one
-    never makes a pair of better rank, as a longer piece always ranks after its parts.
-    """
-    if word in ranks:
-        return [ranks[word]]
-    pieces = [word[i : i + 1] for i in range(len(word))]
-    while len(pieces) > 1:
-        best = min(
-            (pair for pair in map(bytes.__add__, pieces, pieces[1:]) if pair in ranks),
-            key=ranks.__getitem__,
-            default=None,
-        )
-        if best is None:
-            break
-        merged, i = [], 0
-        while i < len(pieces):
-            if i + 1 < len(pieces) and pieces[i] + pieces[i + 1] == best:
-                merged.append(best)
-                i += 2
-            else:
-                merged.append(pieces[i])
-                i += 1
-        pieces = merged
-    return [ranks[piece] for piece in pieces]
-
-
 class ByteEncoder:
-    """The ranks of a vocabulary file, and the ids of words already merged."""
+    """The ranks of a vocabulary file, and the ids of chunks already merged."""
 
     def __init__(self, path: str, pattern: str) -> None:
         with open(path, "rb") as file:
             entries = [line.split() for line in file if line.strip()]
-        self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
-        self.pieces = {rank: piece for piece, rank in self.ranks.items()}
-        self.pattern = regex.compile(pattern)
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
+        self.merges = tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
+        self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers."""
@@ -76,19 +52,11 @@ class ByteEncoder:
         if new:
             if len(self.chunks) > REMEMBERED_CHUNKS:
                 self.chunks.clear()
-                self.words.clear()
                 new = set(chunks)
             for chunk in new:
-                self.chunks[chunk] = b"".join(map(self._word, self.pattern.findall(chunk)))
+                self.chunks[chunk] = array("I", self.merges.encode_ordinary(chunk)).tobytes()
         return b"".join(map(self.chunks.__getitem__, chunks))
 
-    def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            ids = np.array(merge(word.encode(), self.ranks), _IDS).tobytes()
-            self.words[word] = ids
-        return ids
-
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, _IDS).tolist()))
 
@@ -104,7 +72,8 @@ def _per_row(rows: DataFrame, convert, source: str, target: str) -> DataFrame:
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (b.slice(i, _ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, _ROWS_AT_ONCE))
+        for batch in parts:
             made = pa.array([convert(value.as_py()) for value in batch[source]], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), made], [*kept, target])
 
