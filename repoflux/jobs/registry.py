@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
-from repoflux.jobs import analytics, approx, bulk, landing, metrics, models, streams, tables
+from repoflux.jobs import (
+    analytics,
+    approx,
+    bulk,
+    deliveries,
+    landing,
+    metrics,
+    models,
+    streams,
+    tables,
+    trending,
+)
 from repoflux.streaming import landing as landing_stream
 
 QUERIES = {
@@ -81,4 +92,8 @@ QUERIES = {
     "forecast_daily_creations": models.forecast_daily_creations,
     "star_growth_regression": models.star_growth_regression,
     "quality_pass_rate_by_day": bulk.quality_pass_rate_by_day,
+    "weekly_trending": trending.weekly_trending,
+    "backfill_listed_days": deliveries.backfill_listed_days,
+    "load_complete_days": deliveries.load_complete_days,
+    "preview_bulk_reload": deliveries.preview_bulk_reload,
 }

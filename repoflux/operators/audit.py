@@ -26,10 +26,14 @@ def date_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str) ->
     )
 
 
-def cleaning_audit(items: DataFrame, batch_cols: Sequence[str] = ("fetch_date",)) -> DataFrame:
+def cleaning_audit(
+    items: DataFrame,
+    batch_cols: Sequence[str] = ("fetch_date",),
+    order: Sequence[str] = ("seq",),
+) -> DataFrame:
     """Per collection day and in total (``fetch_date`` NULL): raw rows, rows
     removed by flags, as duplicates and for missing keys, and final rows."""
-    tagged = tag_rejections(items, batch_cols)
+    tagged = tag_rejections(items, batch_cols, order)
     reason = F.col("reason")
     return tagged.rollup("fetch_date").agg(
         F.count(F.lit(1)).alias("raw"),

@@ -80,17 +80,18 @@ def backfill(spark: SparkSession, pages: DataFrame, target: str) -> DataFrame:
     """
     annotated = annotate_landed(pages)
     check_http_errors(annotated)
+    log_cleaning_counts(P.explode_items(annotated), PAGE_ORDER)
     replace_table(clean_landed(annotated), target)
     return read_or_empty(spark, target, schemas.REPOSITORIES)
 
 
-def log_cleaning_counts(items: DataFrame) -> DataFrame:
+def log_cleaning_counts(items: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Log raw, removed and final counts per collection day and in total.
 
     The audit has one row per day, so collecting it is bounded by the
     calendar, not by the data. Returns the audit.
     """
-    counts = materialize(audit.cleaning_audit(items))
+    counts = materialize(audit.cleaning_audit(items, order=order))
     for r in counts.orderBy(F.asc_nulls_last("fetch_date")).collect():
         log.info(
             "day %s: raw %d, flags %d, duplicates %d, null keys %d, final %d",

@@ -12,7 +12,7 @@ import pandas as pd
 
 from repoflux.jobs._reference import reference_sql
 
-TABLES = ("repo_items", "search_pages", "repositories")
+TABLES = ("repo_items", "search_pages", "repositories", "star_snapshots")
 
 
 def duck_query(root: str, sql: str) -> pd.DataFrame:

@@ -279,3 +279,36 @@ def test_database_jobs_with_an_empty_table(spark, tmp_path):
     assert jobs.export_repositories_to_database(spark, str(root), url).count() == 0
     counts = {r[0]: r[1] for r in jobs.publish_metrics_to_database(spark, str(root), url).collect()}
     assert counts == {"daily_repo_metrics": 0, "language_summary": 0, "top_creators": 0}
+
+
+def test_page_stream_gets_past_a_retried_error(spark, tmp_path):
+    # Made-up responses: page 2 fails first and is landed again in a later file.
+    day, source = "2025-02-10", tmp_path / "landing"
+    first = [
+        page_row(day, q(day), 1, page_body(two(60, day))),
+        page_row(day, q(day), 2, '{"message": "busy"}', status=500, attempt=1),
+    ]
+    retry = [
+        page_row(day, q(day), 2, page_body(two(70, day)), attempt=2, minute=1),
+        page_row(day, q(day), 3, page_body([]), minute=2),
+    ]
+    state, glob = str(tmp_path / "state"), str(source / "*")
+    pages_frame(spark, first).coalesce(1).write.parquet(str(source / "part=1"))
+    with pytest.raises(loads.HttpErrorEnding):
+        streams.stream_pages(spark, glob, state)
+    pages_frame(spark, retry).coalesce(1).write.parquet(str(source / "part=2"))
+    got = streams.stream_pages(spark, glob, state)
+    whole = loads.backfill(spark, pages_frame(spark, first + retry), str(tmp_path / "whole"))
+    assert got.count() == 4
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, whole.select(*STORED_COLUMNS).collect()), key=str)
+
+
+def test_failed_replacement_leaves_rows_readable_and_open_readers_keep_theirs(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    store.replace_table(spark.range(5), path, partition_by=None)
+    opened = store.read_table(spark, path)
+    with pytest.raises(Exception, match="stop"):
+        store.replace_table(spark.range(9).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), path, None)
+    assert store.read_table(spark, path).count() == 5
+    store.replace_table(spark.range(3), path, partition_by=None)
+    assert (opened.count(), store.read_table(spark, path).count()) == (5, 3)
