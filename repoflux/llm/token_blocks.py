@@ -32,7 +32,8 @@ _AT_ONCE = 1 << 21
 _IDS = np.dtype("<u4")
 # str.split() also splits at these, which tokenizers treat as text.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_ENDING = ".,;:!?"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_lowercase.encode()))
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode()))
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 
@@ -66,19 +67,28 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return ids.reshape(-1).view(_IDS)
 
 
+def _set_marks_apart(data: bytes) -> bytes:
+    """Put a space between each letter a-z and a punctuation mark after it.
+
+    An apostrophe stays, as it may begin a contraction.
+    """
+    octets = np.frombuffer(data, np.uint8)
+    joints = np.flatnonzero(_IS_LETTER[octets[:-1]] & _IS_MARK[octets[1:]]) + 1
+    return np.insert(octets, joints, ord(" ")).tobytes()
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space and case, remembering words.
 
     Such a tokenizer never looks past a word, so the ids of a text are those of its
-    words. If it also cuts between letters and the punctuation after them, the two
-    parts are remembered apart, which keeps the number of different words low.
+    words. It must also cut between a letter and a punctuation mark: the two are
+    remembered apart, which keeps the number of different words low.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -87,40 +97,25 @@ class WordTokenizer:
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         # The tokenizer lower-cases as well; doing so first leaves fewer different words.
-        texts = [text.encode().translate(_LOWER).decode() for text in texts]
+        texts = [_set_marks_apart(text.encode().translate(_LOWER)).decode() for text in texts]
         split = [None if _SEPARATORS.search(text) else text.split() for text in texts]
-        used = set().union(*filter(None, split))
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        if len(self.parts) > REMEMBERED_WORDS:
-            self.parts.clear()
-        self._learn(used.difference(self.words))
+        self._learn(set().union(*filter(None, split)).difference(self.words))
         for text, words in zip(texts, split):
             yield self.whole(text) if words is None else b"".join(map(self.words.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
-        split = {}
-        for word in words:
-            stem = word.rstrip(_ENDING)
-            if stem.isalpha():
-                split[word] = (stem, word[len(stem) :])
-            else:
-                self.words[word] = self.whole(word)
-        stems = list({stem for stem, _ in split.values()}.difference(self.parts))
-        if stems:  # one call for all: to the tokenizer, each stem is one word
-            encoding = self.tokenizer.encode(" ".join(stems), add_special_tokens=False)
+        plain = list(filter(str.isalpha, words))
+        if plain:  # one call for all: to the tokenizer, each of them is one word
+            encoding = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
             ids, owners = np.array(encoding.ids, _IDS).tobytes(), np.array(encoding.word_ids)
             ends = (4 * (np.flatnonzero(np.diff(owners, append=-1)) + 1)).tolist()
-            if len(ends) == len(stems):
-                self.parts.update(
-                    (stem, ids[start:end]) for stem, start, end in zip(stems, [0, *ends], ends)
-                )
-            else:  # a letter came apart when lower-cased
-                self.parts.update((stem, self.whole(stem)) for stem in stems)
-        for ending in {ending for _, ending in split.values()}.difference(self.parts):
-            self.parts[ending] = self.whole(ending)
-        parts = self.parts
-        self.words.update((word, parts[stem] + parts[end]) for word, (stem, end) in split.items())
+            if len(ends) == len(plain):
+                self.words.update(zip(plain, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        # The rest have other signs, or a letter came apart when lower-cased.
+        for word in words.difference(self.words):
+            self.words[word] = self.whole(word)
 
 
 @lru_cache(maxsize=2)
