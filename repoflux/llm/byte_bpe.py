@@ -32,17 +32,19 @@ _ROWS_AT_ONCE = 256
 _IDS = np.dtype("<u4")
 
 
+def _read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as file:
+        entries = [line.split() for line in file if line.strip()]
+    return {base64.b64decode(piece): int(rank) for piece, rank in entries}
+
+
 class ByteEncoder:
-    """The ranks of a vocabulary file, and the ids of chunks already merged."""
+    """The merges of a vocabulary file, and the ids of chunks already merged."""
 
     def __init__(self, path: str, pattern: str) -> None:
-        with open(path, "rb") as file:
-            entries = [line.split() for line in file if line.strip()]
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
         self.merges = tiktoken.Encoding(
-            "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=pattern, mergeable_ranks=_read_ranks(path), special_tokens={}
         )
-        self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.chunks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -57,15 +59,18 @@ class ByteEncoder:
                 self.chunks[chunk] = array("I", self.merges.encode_ordinary(chunk)).tobytes()
         return b"".join(map(self.chunks.__getitem__, chunks))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, _IDS).tolist()))
-
 
 @lru_cache(maxsize=2)
 def _encoder(path: str, pattern: str) -> ByteEncoder:
     return ByteEncoder(path, pattern)
 
 
+@lru_cache(maxsize=2)
+def _pieces(path: str) -> dict[int, bytes]:
+    """The bytes that each id stands for."""
+    return {rank: piece for piece, rank in _read_ranks(path).items()}
+
+
 def _per_row(rows: DataFrame, convert, source: str, target: str) -> DataFrame:
     """Replace the column ``source`` by ``target``, a binary made from each value."""
     kept = [name for name in rows.columns if name != source]
@@ -96,9 +101,13 @@ def encode_texts(
     return _per_row(rows, lambda text: _encoder(ranks_path, pattern).encode(text or ""), "text", "ids")
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Replace ``ids`` by ``bytes``, the pieces of all ids in a row."""
-    return _per_row(encoded, lambda ids: _encoder(ranks_path, pattern).decode(ids), "ids", "bytes")
+
+    def decode(ids: bytes) -> bytes:
+        return b"".join(map(_pieces(ranks_path).__getitem__, np.frombuffer(ids, _IDS).tolist()))
+
+    return _per_row(encoded, decode, "ids", "bytes")
 
 
 def default_ranks() -> str:
