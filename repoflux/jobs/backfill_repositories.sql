@@ -21,7 +21,8 @@ k AS (
                 WHEN status = 422 THEN 'capped'
                 WHEN status >= 400 THEN 'http_error'
                 WHEN NOT has_items THEN 'invalid'
-                WHEN json_type(items_json) <> 'ARRAY' OR json_array_length(items_json) = 0 THEN 'empty'
+                WHEN json_type(items_json) = 'NULL'
+                     OR (json_type(items_json) = 'ARRAY' AND json_array_length(items_json) = 0) THEN 'empty'
                 ELSE 'ok' END AS outcome
     FROM j
 ),

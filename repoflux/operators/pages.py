@@ -11,57 +11,88 @@ times (``attempt``), and identical rows may be landed twice. The rules:
 * a search keeps pages 1 to k-1, where k is the first page number that is
   missing or not 'ok'; page k's outcome is how the search ended.
 
-All of this is computed after one shuffle by ``query``. A search holds at
+Bodies are decoded where they are read; the rest is computed after one shuffle by ``query``. A search holds at
 most a few pages (the endpoint returns at most 1,000 items per search), so
 the per-query groups stay small however large the landing table grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repoflux.functions.columns import window_end, window_start
-from repoflux.sources.schemas import ITEM_FIELDS, PAGE_BODY
+from repoflux.sources.schemas import ITEM, ITEM_FIELDS, PAGE_BODY
 
 OUTCOMES = ("lost", "capped", "http_error", "invalid", "empty", "ok")
 UNUSABLE = ("lost", "http_error", "invalid")
 LANDED_COLUMNS = ["fetch_date", "query", "page", "attempt", "status", "landed_at", "body"]
 
 
+def _text_fields(schema: T.DataType) -> set[str]:
+    """Names of all text fields of a record, nested ones included."""
+    names = set()
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            names |= _text_fields(field.dataType)
+        elif isinstance(field.dataType, T.StringType):
+            names.add(field.name)
+    return names
+
+
+def _hide_wrong_texts(body: Column) -> Column:
+    """Rename the keys of text fields that hold something other than a text.
+
+    ``from_json`` would turn a number or an object under such a key into text.
+    """
+    names = "|".join(sorted(_text_fields(ITEM)))
+    return F.regexp_replace(body, rf'"({names})"(\s*:\s*[^"\sn])', '"_$1"$2')
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Decode each landed body once and add ``outcome``, ``total_count``,
     ``items`` and ``item_count``. No shuffle.
+
+    A body is read as the only element of a list, so that text after its JSON
+    object makes it invalid. Items of the wrong type become items without
+    values; ``items`` that is not a list is a usable answer without items.
     """
-    parsed = F.from_json("body", PAGE_BODY)
-    items = parsed["items"]
-    # from_json reads a missing key, a null and broken JSON alike as NULL, so
-    # only bodies without items are looked at again for an "items" key.
-    has_items_key = F.when(items.isNotNull(), F.lit(True)).otherwise(
-        F.coalesce(F.array_contains(F.json_object_keys("body"), "items"), F.lit(False))
+    wrapped = F.concat(F.lit("["), _hide_wrong_texts(F.col("body")), F.lit("]"))
+    decoded = pages.withColumn("_bodies", F.from_json(wrapped, T.ArrayType(PAGE_BODY)))
+    parsed = F.when(F.size("_bodies") == 1, F.get("_bodies", F.lit(0)))
+    decoded = decoded.withColumn("_parsed", parsed).drop("_bodies")
+
+    # from_json reads a missing key, a null and a value of the wrong type alike
+    # as NULL, so only bodies without a list of records are looked at again.
+    raw = F.when(F.col("_parsed.items").isNull(), F.get_json_object("body", "$.items"))
+    one_by_one = F.transform(
+        F.from_json(F.when(raw.startswith("["), raw), T.ArrayType(T.StringType())),
+        lambda item: F.from_json(_hide_wrong_texts(item), ITEM),
+    )
+    items = F.coalesce("_parsed.items", one_by_one)
+    has_items_key = F.col("_parsed.items").isNotNull() | F.coalesce(
+        F.array_contains(F.json_object_keys("body"), "items"), F.lit(False)
     )
     status = F.col("status")
     outcome = (
         F.when(status.isNull(), F.lit("lost"))
         .when(status == 422, F.lit("capped"))
         .when(status >= 400, F.lit("http_error"))
-        .when(F.col("body").isNull() | ~has_items_key, F.lit("invalid"))
-        .when(items.isNull() | (F.size(items) == 0), F.lit("empty"))
+        .when(F.col("_parsed").isNull() | ~has_items_key, F.lit("invalid"))
+        .when((F.size("_parsed.items") == 0) | (F.col("_parsed.items").isNull() & raw.isNull()), F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
+    n_items = F.when(F.col("outcome") == "ok", F.greatest(F.size(items), F.lit(0))).otherwise(0)
     return (
-        pages.withColumn("_parsed", parsed)
+        decoded.withColumn("outcome", outcome)
         .withColumns(
             {
-                "outcome": outcome,
                 "total_count": F.col("_parsed.total_count"),
-                "items": F.col("_parsed.items"),
+                "items": items,
+                "item_count": n_items.cast("bigint"),
             }
         )
-        .withColumn(
-            "item_count",
-            F.when(F.col("outcome") == "ok", F.size("items")).otherwise(0).cast("bigint"),
-        )
         .drop("_parsed")
     )
 
@@ -102,18 +133,19 @@ def annotate(pages: DataFrame) -> DataFrame:
     """One row per distinct landed attempt, decoded and classified, with
     ``is_final``, ``final_outcome``, ``kept`` and ``end_page``.
 
-    Identical landed rows are kept once. The rows are shuffled once, by
+    Identical landed rows are kept once. Bodies are decoded first, so only
+    the columns that a caller uses are shuffled. That happens once, by
     ``query``; every later window partitions by ``query`` (and page), so they
     all run on that one partitioning.
     """
-    by_query = pages.repartition("query")
+    by_query = parse_pages(pages).repartition("query")
     copies = Window.partitionBy("query", "page", "attempt").orderBy("landed_at")
     distinct = (
         by_query.withColumn("_copy", F.row_number().over(copies))
         .where("_copy = 1")
         .drop("_copy")
     )
-    return take_page_prefix(count_attempts(parse_pages(distinct)))
+    return take_page_prefix(count_attempts(distinct))
 
 
 def page_outcomes(annotated: DataFrame) -> DataFrame:

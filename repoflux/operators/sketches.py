@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoflux.functions.columns import utc_date
+from repoflux.sources.store import materialize
 
 # log2 of the sketch size. Relative standard error 1.04 / sqrt(2^k): 0.8% at
 # 14 keeps a 5% bound at six standard errors; 0.4% at 16 keeps 3% at seven.
@@ -85,6 +86,12 @@ def _misra_gries(column: str, k: int):
     return summarize
 
 
+def summed_counts(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Frequent values of ``column`` with low counts, and a row of value NULL for all rows."""
+    summaries = df.select(column).mapInPandas(_misra_gries(column, k), "value long, count long")
+    return summaries.groupBy("value").agg(F.sum("count").alias("approx_rows"))
+
+
 def heavy_hitters(
     df: DataFrame, column: str, share: float, slack: float, k: int
 ) -> DataFrame:
@@ -94,10 +101,8 @@ def heavy_hitters(
     than ``(share - slack) * N``, with ``approx_rows`` low by at most
     N / (k + 1); ``k`` must exceed 1 / slack.
     """
-    summaries = df.select(column).mapInPandas(
-        _misra_gries(column, k), "value long, count long"
-    )
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("approx_rows"))
+    # Kept, so that the total and the values come from the same single pass.
+    merged = materialize(summed_counts(df, column, k))
     total = merged.where(F.col("value").isNull()).select(
         F.lit(1).alias("_k"), F.col("approx_rows").alias("_n")
     )

@@ -1,9 +1,9 @@
 """Time-ordered analyses that must not funnel a whole table into one task.
 
 Sessions over a global timeline and the union of time intervals are both
-gaps-and-islands problems. Both are solved per bucket of time with window
-functions, and only per-bucket summaries (one row per bucket, bounded by the
-length of the time span, not by the number of rows) are ordered globally.
+gaps-and-islands problems. Sessions order one summary per slot of time, whose
+number is bounded by the time span and not by the rows; intervals are merged
+per group.
 """
 
 from __future__ import annotations
@@ -17,43 +17,24 @@ def sessionize(df: DataFrame, time_col: str, gap_seconds: int) -> DataFrame:
 
     A session starts at the first row and at every row more than
     ``gap_seconds`` after the previous row in time order; equal times stay
-    together. Rows are bucketed into slots of ``gap_seconds``; the previous
-    time of a bucket's first row and the session start it continues come
-    from per-bucket summaries, so each task only sorts one slot.
+    together. Time is cut into slots no longer than the gap, so no session
+    starts within a slot: only the first and last time of each slot are put in
+    order, never the rows. Rows without a time have no session.
     """
-    width = max(int(gap_seconds), 1)
-    micros = F.unix_micros(F.col(time_col))
-    df = df.withColumn("_bucket", F.floor(micros / F.lit(width * 1_000_000)))
-    in_bucket = Window.partitionBy("_bucket").orderBy(time_col)
-    df = df.withColumn("_prev", F.lag(time_col).over(in_bucket))
-
-    buckets = df.groupBy("_bucket").agg(F.max(time_col).alias("_bmax"))
-    ordered = Window.orderBy("_bucket")
-    buckets = buckets.withColumn("_before", F.lag("_bmax").over(ordered))
-
-    df = df.join(F.broadcast(buckets.select("_bucket", "_before")), "_bucket", "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_before"))
-    gap = F.unix_micros(F.col(time_col)) - F.unix_micros(prev)
-    df = df.withColumn(
-        "_is_start", prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000))
-    )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn(
-        "_local_start", F.max(F.when(F.col("_is_start"), F.col(time_col))).over(running)
-    )
-    starts = df.groupBy("_bucket").agg(
-        F.max(F.when(F.col("_is_start"), F.col(time_col))).alias("_last_start")
-    )
-    carried = starts.withColumn(
-        "_carried",
-        F.max("_last_start").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        ),
+    gap = int(gap_seconds * 1_000_000)
+    micros = F.unix_micros(time_col)
+    rows = df.withColumn("_slot", micros - F.pmod(micros, F.lit(max(gap, 1))))
+    slots = rows.groupBy("_slot").agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
+    in_order = Window.orderBy("_slot")
+    before = F.lag("_last").over(in_order)
+    starts = before.isNull() | (F.unix_micros("_first") - F.unix_micros(before) > gap)
+    sessions = slots.withColumn("_start", F.when(starts, F.col("_first"))).select(
+        "_slot",
+        F.max("_start")
+        .over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("session_start"),
     )
-    df = df.join(F.broadcast(carried.select("_bucket", "_carried")), "_bucket", "left")
-    return df.withColumn(
-        "session_start", F.coalesce(F.col("_local_start"), F.col("_carried"))
-    ).drop("_bucket", "_prev", "_before", "_is_start", "_local_start", "_carried")
+    return rows.join(sessions, "_slot", "left").drop("_slot")
 
 
 def covered_seconds(intervals: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Hourly landing throughput, as a batch aggregate and as a stream.
 
-The stream keeps a copy of the landed rows partitioned by landing day and,
-for every micro-batch, recomputes the hours of the days that received rows.
+The stream keeps the few figures it needs of each landed row, without bodies,
+by landing day. Every micro-batch recomputes the days that received rows.
 Identical landed rows share their landing time, so they always fall into the
 same recomputed hour and are counted once there; no unbounded deduplication
 state is kept.
@@ -22,21 +22,33 @@ from repoflux.sources.tables import read_stored, stream_path
 def hourly_throughput(classified: DataFrame) -> DataFrame:
     """Per UTC hour of landing: attempts, failures, items and body bytes.
 
-    ``classified`` holds distinct landed rows with ``outcome`` and
-    ``item_count`` as given by :func:`repoflux.operators.pages.parse_pages`.
+    ``classified`` holds distinct landed rows as given by :func:`row_figures`.
     """
     return classified.groupBy(F.date_trunc("hour", "landed_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("outcome").isin("lost", "http_error")).alias("failed"),
         F.coalesce(F.sum("item_count"), F.lit(0)).cast("bigint").alias("items"),
-        F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("bigint").alias("body_bytes"),
+        F.coalesce(F.sum("body_bytes"), F.lit(0)).cast("bigint").alias("body_bytes"),
+    )
+
+
+def row_figures(pages: DataFrame) -> DataFrame:
+    """What the hourly throughput needs to know of each landed row."""
+    return P.parse_pages(pages).select(
+        "query",
+        "page",
+        "attempt",
+        "landed_at",
+        "outcome",
+        "item_count",
+        F.octet_length("body").alias("body_bytes"),
     )
 
 
 def _recompute_hours(spark: SparkSession, landing: str, output: str, days: list) -> None:
     landed = read_stored(spark, landing).where(F.col("landed_day").isin(days))
     distinct = landed.drop("landed_day").dropDuplicates(["query", "page", "attempt"])
-    hours = hourly_throughput(P.parse_pages(distinct)).withColumn(
+    hours = hourly_throughput(distinct).withColumn(
         "landed_day", F.to_date("hour_start")
     )
     (
@@ -49,7 +61,7 @@ def _recompute_hours(spark: SparkSession, landing: str, output: str, days: list)
 
 
 def stream_throughput(
-    spark: SparkSession, source: str, state: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, state: str, max_files_per_trigger: int = 64
 ) -> DataFrame:
     """Read landed rows under ``source`` as a stream and keep the hourly
     throughput table under ``state``/hourly current. Restarting with the same
@@ -66,7 +78,7 @@ def stream_throughput(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("landed_day", F.to_date("landed_at"))
+        batch = row_figures(batch).withColumn("landed_day", F.to_date("landed_at"))
         by_partition(batch, "landed_day").write.mode("append").partitionBy("landed_day").parquet(
             landing
         )

@@ -263,7 +263,7 @@ def test_audit_and_throughput_streams_with_late_files(spark, landed, tmp_path):
         map(tuple, whole_audit.collect()), key=str
     )
     distinct = landed.dropDuplicates(["query", "page", "attempt"])
-    whole_hourly = landing_stream.hourly_throughput(P.parse_pages(distinct))
+    whole_hourly = landing_stream.hourly_throughput(landing_stream.row_figures(distinct))
     assert sorted(map(tuple, hourly.collect()), key=str) == sorted(
         map(tuple, whole_hourly.collect()), key=str
     )

@@ -11,21 +11,18 @@ import re
 import pytest
 
 from repoflux.jobs import registry
-from repoflux.operators import cleaning, metrics
+from repoflux.operators import cleaning, metrics, sketches
 from repoflux.operators import pages as P
 from repoflux.plans import loads
 from repoflux.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
-# Queries that legitimately run Python in tasks (a Misra-Gries summary per task)
-# or that write tables while they are built.
-PYTHON_ALLOWED = {"approx_heavy_owners"}
 LAZY = [
     "daily_repo_metrics", "language_summary", "top_creators", "clean_bulk_items",
     "clean_whole_table", "page_outcomes", "landed_items", "fetch_audit", "cleaning_audit",
     "spike_days", "star_history", "latest_repository_state", "owner_renames",
     "monthly_language_share", "rolling_7day_repos", "window_coverage", "landing_sessions",
-    "reconcile_counts", "approx_daily_creators", "approx_heavy_owners",
+    "reconcile_counts", "approx_daily_creators",
 ]
 
 
@@ -45,10 +42,14 @@ def root(data_dir):
 def test_no_python_in_plans(spark, root, name):
     plan = plan_of(registry.QUERIES[name](spark, root))
     found = [n for n in PYTHON_NODES if n in plan]
-    if name in PYTHON_ALLOWED:
-        assert found == ["MapInPandas"]
-    else:
-        assert not found, found
+    assert not found, found
+
+
+def test_heavy_owners_are_counted_in_one_narrow_pass(spark, root):
+    plan = plan_of(sketches.summed_counts(tables.repositories(spark, root), "user_id", 2001))
+    assert len(re.findall(r"^\(\d+\) Scan", plan, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) MapInPandas", plan, re.M)) == 1
+    assert "ReadSchema: struct<user_id:bigint>" in plan
 
 
 def test_dedupe_limits_rows_before_the_shuffle(spark, root):
