@@ -23,10 +23,16 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id in each group of near-duplicates.
 
-    Documents without an id stay; rows with equal ids stay or go together.
+    Documents without an id stay. A row that repeats both id and text stays once; rows
+    with one id and different texts stay or go together.
     """
     groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    stay = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        once = stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        stay = stay.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return stay.select(docs.columns)
 
 
 @F.pandas_udf(T.StringType())

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from repoflux.llm import near_duplicates, repeated_passages
@@ -99,3 +100,14 @@ def test_pipeline_stages(spark):
     assert kept[2][5] == texts[5]
     tokens = corpus_pipeline.encode_texts(spark, docs, "").collect()
     assert Counter(r.text for r in tokens) == Counter(r.text for r in docs.collect())
+
+
+def test_repeated_rows_keep_their_text_once(spark):
+    docs = documents(spark, [prose(1, 150), prose(2, 150)])
+    without_id = docs.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("long"))
+    docs = docs.union(docs.where("doc_id = 0")).union(without_id)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_passages):
+        docs = stage(spark, docs, "").checkpoint()
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(
+        [(0, prose(1, 150)), (1, prose(2, 150)), (None, prose(2, 150))]
+    )
