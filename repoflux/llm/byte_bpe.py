@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repoflux.llm.batches import keep_batches_small
+
 #: The split pattern published with this vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White-space runs are cut as in PATTERN; all that stands between them is one chunk,
@@ -73,6 +75,7 @@ def _pieces(path: str) -> dict[int, bytes]:
 
 def _per_row(rows: DataFrame, convert, source: str, target: str) -> DataFrame:
     """Replace the column ``source`` by ``target``, a binary made from each value."""
+    keep_batches_small(rows.sparkSession)
     kept = [name for name in rows.columns if name != source]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != source)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoflux import session
+from repoflux.llm.batches import keep_batches_small
 from repoflux.llm.components import connected_components
 from repoflux.llm.rolling_hash import SubstringHasher, mix
 
@@ -231,6 +232,7 @@ def group_near_duplicates(
     one document. Rows without an id have no component and are not kept.
     """
     session.prepare(docs.sparkSession)
+    keep_batches_small(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketched = rows.mapInArrow(
         _sketch_all, "doc_id long, n_shingles long, digest binary, bands array<long>"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repoflux import session
+from repoflux.llm.batches import keep_batches_small
 from repoflux.llm.rolling_hash import SubstringHasher
 from repoflux.llm.run_length_index import RunLengthIndex
 
@@ -135,6 +136,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     hashes, or letter by letter in the index.
     """
     session.prepare(docs.sparkSession)
+    keep_batches_small(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW)
     )
