@@ -7,8 +7,9 @@ word salads lie far away; prose in the language, whatever its topic, lies close.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from math import ceil, log, log2, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from pyspark.sql import functions as F
 #: Shares of lower-case and non-ASCII letters, capitals, digits, punctuation, symbols and
 #: white space in ordinary prose written in the Latin alphabet.
 PROSE_CLASSES = (0.770, 0.030, 0.005, 0.030, 0.005, 0.160)
+#: The same where ordinary prose is furthest from that: speech written down as letters and
+#: spaces alone, scripts without capitals, and reports full of names and numbers.
+PROSE_EXTREMES = (
+    (0.830, 0.000, 0.000, 0.000, 0.000, 0.170),
+    (0.815, 0.000, 0.000, 0.020, 0.000, 0.165),
+    (0.700, 0.050, 0.050, 0.050, 0.000, 0.150),
+)
 
 #: Shares of the most common words among all words of running text, by language.
 COMMON_WORDS = {
@@ -30,14 +38,38 @@ COMMON_WORDS = {
 }
 
 MIN_WORDS = 50
-#: Shares of common words need more words than shares of characters to be reliable.
-MIN_WORDS_FOR_COMMON = 200
-MAX_CLASS_DISTANCE = 0.35
+#: Largest distance of a long text's common words, passages quoted in other languages included.
 MAX_COMMON_DISTANCE = 0.25
+#: Distance that topic and style alone may cause; chance adds to it in short texts.
+STYLE_COMMON_DISTANCE = 0.15
+#: Share of ordinary texts that may be further away by chance.
+CHANCE = 0.001
+#: What chance adds to the squared distance of a text, times its words: the chi-squared
+#: value passed with that chance (10 and 5 degrees of freedom) over 8 ln 2. A word counts as
+#: one draw from the common words and as six from the character classes.
+_COMMON_NOISE = 29.59 / (8 * log(2))
+_CLASS_NOISE = 20.52 / (8 * log(2)) / 6
 
 _SPACE = r"[ \t\n\x0B\f\r]+"
 
 
+def _distance(shares: Iterable[float], reference: Iterable[float]) -> float:
+    """``jensen_shannon_distance`` of plain numbers."""
+
+    def half(p: float, q: float) -> float:
+        return p * log2(2 * p / (p + q)) if p > 0 else 0.0
+
+    return sqrt(sum(half(p, q) + half(q, p) for p, q in zip(shares, reference)) / 2)
+
+
+MAX_CLASS_DISTANCE = max(_distance(extreme, PROSE_CLASSES) for extreme in PROSE_EXTREMES)
+
+
+def _limit(for_long_texts: float, noise: float) -> Column:
+    """Largest distance of ordinary prose with ``n_words``: the shorter, the more by chance."""
+    return F.sqrt(F.lit(for_long_texts**2) + noise / F.greatest("n_words", F.lit(1)))
+
+
 def jensen_shannon_distance(shares: Column, reference: tuple[float, ...]) -> Column:
     """Square root of the Jensen-Shannon divergence in bits: 0 if equal, 1 if disjoint."""
 
@@ -84,7 +116,24 @@ def _common_word_distance(references: Mapping[str, Mapping[str, float]]) -> Colu
     by_language = F.lit(None).cast("double")
     for language, common in references.items():
         by_language = F.when(F.col("lang") == language, distance(common)).otherwise(by_language)
-    return F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, by_language)
+    return F.when(F.col("n_words") >= MIN_WORDS, by_language)
+
+
+def _common_word_limit(references: Mapping[str, Mapping[str, float]]) -> Column:
+    """Largest common-word distance of ordinary prose with ``n_words`` in the text's language.
+
+    It stays below the distance of a text without any common word, once prose of that
+    length all but surely has some.
+    """
+    chance = F.greatest(F.lit(MAX_COMMON_DISTANCE), _limit(STYLE_COMMON_DISTANCE, _COMMON_NOISE))
+    limit = chance
+    for language, common in references.items():
+        rest = 1 - sum(common.values())
+        none = _distance((*(0.0 for _ in common), 1.0), (*common.values(), rest))
+        enough = ceil(log(CHANCE) / log(rest)) if 0 < rest < 1 else MIN_WORDS
+        here = (F.col("lang") == language) & (F.col("n_words") >= enough)
+        limit = F.when(here, F.least(chance, F.lit(0.95 * none))).otherwise(limit)
+    return limit
 
 
 def _judged(
@@ -152,14 +201,16 @@ def _judged(
             ),
         ).alias("class_distance"),
         _common_word_distance(references).alias("common_word_distance"),
+        _common_word_limit(references).alias("common_word_limit"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > 50 * F.col("n_words")
     )
-    close = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (
-        F.coalesce("common_word_distance", F.lit(0.0)) <= MAX_COMMON_DISTANCE
+    close = (F.coalesce("class_distance", F.lit(0.0)) <= _limit(MAX_CLASS_DISTANCE, _CLASS_NOISE)) & (
+        F.coalesce("common_word_distance", F.lit(0.0)) <= F.col("common_word_limit")
     )
-    return rows.select("*", failed.alias("base_failed"), (~failed & close).alias("kept"))
+    rows = rows.withColumn("close", close).drop("common_word_limit")
+    return rows.select("*", failed.alias("base_failed"), (~failed & F.col("close")).alias("kept")).drop("close")
 
 
 def judge_quality(
@@ -173,8 +224,8 @@ def judge_quality(
 
     A text fails the base rules with under 50 words, or if more than half of its
     words lie in repeated 3-word windows. It fails the distances if its characters
-    are unlike prose, or, from 200 words on, if its common words are unlike those of
-    its language. Languages without a reference are judged by characters alone.
+    are unlike prose, or if its common words are unlike those of its language. Both
+    limits are wider for short texts, whose shares vary more by chance. Languages without a reference are judged by characters alone.
     A null text has no words and fails. Windows are compared by 64-bit hash within a
     text. Everything is computed within the row: no shuffle, no Python.
     """

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -47,6 +48,17 @@ def test_keeps_prose_and_drops_symbols_repeats_and_numbers(spark):
     assert keep_good_texts(docs.limit(0)).count() == 0
 
 
+def test_drops_short_menus_and_keeps_short_prose(spark):
+    dice = random.Random(5)
+    names = ["".join(dice.choices("etaoinshrdlu", k=dice.randint(4, 9))) for _ in range(100)]
+    menus = [" | ".join(names[:n]) for n in (26, 40, 60, 100)]
+    lists = [" ".join(names[:n]) for n in (60, 100)]  # words of no running text
+    texts = [prose(seed, n) for seed, n in enumerate((50, 60, 80, 120, 199))]
+    judged = judge_quality(documents(spark, menus + lists + texts)).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in judged)
+    assert [r.kept for r in judged] == [False] * 6 + [True] * 5
+
+
 def test_no_python_in_the_plan(spark):
     plan = judge_quality(documents(spark, TEXTS))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
