@@ -44,8 +44,12 @@ FREEDOM = {
     "mpl": 0.6, "epl": 0.6, "lgpl": 0.6, "gpl": 0.4, "agpl": 0.3,
     "licenseref": 0.1, "proprietary": 0.0,
 }
+#: Freedom of identifiers of no family above: their terms have yet to be read.
+UNKNOWN_FREEDOM = 0.1
 _BINDS = {"or": 1, "and": 2, "with": 3}
-_TOKEN = re.compile(r"[A-Za-z0-9.+:-]+|[()]|\S")
+_TOKEN = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?|[()]|\S")
+#: Words that are hardly prose: with a digit, two capitals, or a capital and a hyphen.
+_IDENTIFIER = re.compile(r"(?=.*[A-Za-z])(?:.*[0-9]|.*[A-Z].*[A-Z]|(?=.*[A-Z]).*-)")
 
 # Bytes of a word stay (A-Z lower-cased, non-ASCII as is), all others become spaces.
 _FOLD = bytes(
@@ -60,9 +64,22 @@ def freedom(licence: str) -> float | None:
     return FREEDOM[max(families, key=len)] if families else None
 
 
+def _is_identifier(word: str, before: str, after: str) -> bool:
+    """Whether ``word`` names a licence or an exception, between the words around it.
+
+    A plain word, such as ``Ruby`` or ``curl``, does if it comes first or after an operator
+    in capitals, and no other word follows it.
+    """
+    if freedom(word.lower()) is not None or _IDENTIFIER.match(word):
+        return True
+    ends = not after[:1].isalnum() or after in ("AND", "OR", "WITH")
+    return word[:1].isalpha() and word.isascii() and not before.islower() and ends
+
+
 def to_postfix(text: str) -> list[str]:
     """The licence expression that ``text`` starts with, operators after their operands.
 
+    Any word shaped like an identifier is taken as one, whether its licence is known or not.
     Reading stops at the first token that cannot continue the expression, so prose
     after it does no harm. Brackets left open are closed; an operator without a
     right side is dropped.
@@ -70,12 +87,13 @@ def to_postfix(text: str) -> list[str]:
     output: list[str] = []
     waiting: list[str] = []
     want_operand = True
-    for token in map(str.lower, _TOKEN.findall(text)):
-        if want_operand and token == "(":
+    words = _TOKEN.findall(text)
+    for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+        token = word.lower()
+        if want_operand and token == "(" and waiting[-1:] != ["with"]:
             waiting.append(token)
         elif want_operand:
-            exception = bool(waiting) and waiting[-1] == "with"
-            if not ("exception" in token if exception else freedom(token) is not None):
+            if token in _BINDS or not _is_identifier(word, before, after):
                 break
             output.append(token)
             want_operand = False
@@ -110,10 +128,17 @@ def evaluate(postfix: list[str]) -> float | None:
             stack.pop()
             stack.append((stack.pop() + 1) / 2)
         else:
-            stack.append(freedom(token) or 0.0)
+            grade = freedom(token)
+            stack.append(UNKNOWN_FREEDOM if grade is None else grade)
     return stack[0] if stack else None
 
 
+def _licences(postfix: list[str]) -> set[str]:
+    """The identifiers in an expression, without its exceptions."""
+    following = [*postfix[1:], ""]
+    return {t for t, after in zip(postfix, following) if t not in _BINDS and after != "with"}
+
+
 @lru_cache(maxsize=8)
 def _automaton(phrases: tuple[str, ...]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -147,7 +172,7 @@ def scan_text(text: str | None, notices: Mapping[str, str]) -> dict:
         "expressions": [" ".join(e) for e in expressions if e],
         "licences": sorted(
             {hit["label"] for hit in found}
-            | {t for e in expressions for t in e if t not in _BINDS and "exception" not in t}
+            | {licence for e in expressions for licence in _licences(e)}
         ),
         "freedom": min((g for g in grades if g is not None), default=0.0),
     }

@@ -16,6 +16,12 @@ from tests.llm.made_up import documents
         ("MIT and this is prose", ["mit"], 0.9),
         ("(MIT OR", ["mit"], 0.9),
         ("see the manual", [], None),
+        ("BSL-1.0", ["bsl-1.0"], 0.1),
+        ("(Artistic-2.0 OR MIT)", ["artistic-2.0", "mit", "or"], 0.9),
+        ("MIT AND SSPL-1.0.", ["mit", "sspl-1.0", "and"], 0.1),
+        ("Ruby OR WTFPL */", ["ruby", "wtfpl", "or"], 0.1),
+        ("(GPL-2.0 WITH Linux-syscall-note) OR MIT", ["gpl-2.0", "linux-syscall-note", "with", "mit", "or"], 0.9),
+        ("MIT and others", ["mit"], 0.9),
         ("", [], None),
     ],
 )
