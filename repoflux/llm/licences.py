@@ -34,7 +34,11 @@ MORE_NOTICES = {
     "all rights reserved": "proprietary",
 }
 TAG = "spdx license identifier"
-_AFTER_TAG = re.compile(r"spdx[^a-z0-9]+license[^a-z0-9]+identifier[ \t]*:?[ \t]*([^\r\n]*)", re.I)
+#: The tag in a text as written, with the same word limits as in its folded form.
+_GAP = r"[\x00-/:-@\[-`{-\x7f]"
+_TAG = re.compile(
+    rf"(?:(?<={_GAP})|^)spdx{_GAP}+license{_GAP}+identifier(?={_GAP}|$)[ \t]*:?[ \t]*", re.I | re.A
+)
 
 #: Licence family (start of its identifier) -> how freely works under it may be reused.
 FREEDOM = {
@@ -139,6 +143,13 @@ def _licences(postfix: list[str]) -> set[str]:
     return {t for t, after in zip(postfix, following) if t not in _BINDS and after != "with"}
 
 
+def _after_tags(text: str) -> Iterator[str]:
+    """What follows each identifier tag, up to the next tag or the end of the line."""
+    tags = list(_TAG.finditer(text))
+    for tag, end in zip(tags, [*(t.start() for t in tags[1:]), len(text)]):
+        yield re.split(r"[\r\n]", text[tag.end() : end], maxsplit=1)[0]
+
+
 @lru_cache(maxsize=8)
 def _automaton(phrases: tuple[str, ...]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -164,7 +175,7 @@ def scan_text(text: str | None, notices: Mapping[str, str]) -> dict:
             tagged = True
         else:
             found.append({"phrase": phrase, "label": notices[phrase], "word": word})
-    expressions = [to_postfix(rest) for rest in _AFTER_TAG.findall(text)] if tagged else []
+    expressions = [to_postfix(rest) for rest in _after_tags(text)] if tagged else []
     grades = [freedom(hit["label"]) for hit in found] + [evaluate(e) for e in expressions]
     return {
         "n_words": len(words),

@@ -36,6 +36,14 @@ def test_notices_stand_on_whole_words():
     assert found["n_words"] == 16
 
 
+def test_every_tag_of_a_line_is_read():
+    tag = "SPDX-License-Identifier:"
+    found = scan_text(f"// {tag} MIT // {tag} GPL-3.0-only OR {tag} ISC\nAND zlib {tag}\nBSL-1.0", BASE_NOTICES)
+    assert found["expressions"] == ["mit", "gpl-3.0-only", "isc"]
+    assert found["licences"] == ["gpl-3.0-only", "isc", "mit"]
+    assert found["freedom"] == 0.4
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", "SPDX-License-Identifier: MIT OR GPL-3.0-only", "é under the mit license"])
     rows = {r.doc_id: r for r in scan_licences(docs).collect()}
