@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -32,10 +33,6 @@ RULES = (
 
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.9
-#: URL parts used of each host (from its end) and path (from its start); this bounds the
-#: number of combinations that one URL adds to.
-HOST_PARTS = 3
-PATH_PARTS = 4
 _BLOCKED = "verdict block"
 
 
@@ -51,8 +48,8 @@ def _first_fit(rules: tuple[Rule, ...], value) -> Column:
 
 def _url_parts() -> Column:
     """Different parts of a URL, digits as 0 so that page numbers do not set it apart."""
-    host = F.slice(F.reverse(F.split("host", r"\.")), 1, HOST_PARTS)
-    path = F.slice(F.array_remove(F.split(F.regexp_replace("path", "[0-9]+", "0"), "/"), ""), 1, PATH_PARTS)
+    host = F.split("host", r"\.")
+    path = F.array_remove(F.split(F.regexp_replace("path", "[0-9]+", "0"), "/"), "")
     return F.array_distinct(
         F.concat(
             F.transform(F.array_remove(host, ""), lambda part: F.concat(F.lit("host "), part)),
@@ -61,6 +58,25 @@ def _url_parts() -> Column:
     )
 
 
+def _telling_parts(labelled: DataFrame, least: int) -> DataFrame:
+    """One row with ``items``, a map from each part in ``least`` rows or more to its item.
+
+    Rarer parts are in no combination that counts. Parts that stand in the same rows share
+    an item, as a rule with one of them holds with any other: so a long path that many URLs
+    have in common counts as one part, not as all combinations of its parts.
+    """
+    row = F.xxhash64("parts", "verdict")
+    places = labelled.select(F.explode("parts").alias("part"), row.alias("row")).groupBy("part").agg(
+        F.count("*").alias("n"),
+        F.sum(F.col("row").bitwiseAND(0xFFFFFFFF)).alias("low"),
+        F.sum(F.shiftrightunsigned("row", 32)).alias("high"),
+    )
+    same_rows = places.where(F.col("n") >= least).groupBy("n", "low", "high")
+    items = same_rows.agg(F.min("part").alias("item"), F.collect_list("part").alias("parts"))
+    entries = items.select("item", F.explode("parts").alias("part"))
+    return entries.agg(F.map_from_entries(F.collect_list(F.struct("part", "item"))).alias("items"))
+
+
 def mine_block_rules(
     labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -91,7 +107,8 @@ def judge_urls(
     """One row per row of ``pages``: page_id, host, path, rule and verdict.
 
     The longest rule that fits decides; ``rule`` is null where none does. Then a URL is
-    blocked if it has all parts of a mined combination, and allowed otherwise. A null
+    blocked if it has all parts of a mined combination, and allowed otherwise. All parts
+    of a URL count, however long it is. A null
     URL, or one without ``://``, has an empty host and path and is allowed. With no
     URL that a rule decides, nothing is mined.
     """
@@ -111,10 +128,14 @@ def judge_urls(
     )
     decided = judged.where(F.col("rule").isNotNull())
     columns = ["page_id", "host", "path", "rule", "verdict"]
-    if decided.isEmpty():
+    n_decided = decided.count()
+    if not n_decided:
         return judged.withColumn("verdict", F.lit("allow")).select(columns)
-    mined = mine_block_rules(decided, min_support, min_confidence)
-    open_rows = judged.where(F.col("rule").isNull()).withColumn("row", F.monotonically_increasing_id())
+    telling = F.broadcast(_telling_parts(decided, ceil(min_support * n_decided)))
+    items = F.transform("parts", lambda part: F.try_element_at("items", part))
+    known = judged.crossJoin(telling).withColumn("parts", F.array_distinct(F.array_compact(items))).drop("items")
+    mined = mine_block_rules(known.where(F.col("rule").isNotNull()), min_support, min_confidence)
+    open_rows = known.where(F.col("rule").isNull()).withColumn("row", F.monotonically_increasing_id())
     looked_up = open_rows.withColumn("key", F.explode_outer("parts")).join(
         mined.select("key", "needed"), "key", "left"
     )

@@ -41,3 +41,14 @@ def test_url_rules_and_mined_combinations(spark):
     ]
     assert (rows[10].rule, rows[10].verdict) == (None, "block")  # like the blocked /de/ pages
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_all_parts_of_long_urls_count(spark):
+    shared = "/".join("abcdefghijklmnopqrstuvwxyz")
+    urls = ["http://casino.z.blogspot.net/page", "http://z.net/1/2/3/4/bets", f"http://z.net/{shared}", "http://plain.z.blogspot.net/page"]
+    for i in range(40):
+        urls += [f"http://casino.b{i}.blogspot.com/de/{i}", f"http://plain.b{i}.blogspot.com/fr/{i}"]
+        urls += [f"http://b{i}.com/de/u/v/w/bets", f"http://b{i}.com/fr/u/v/w/news", f"http://b{i}.com/de/{shared}"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in judge_urls(pages).where("page_id < 4").collect()}
+    assert verdicts == {0: "block", 1: "block", 2: "block", 3: "allow"}
