@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ CELLS = 256
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 _QUERIES_AT_ONCE = 64
-#: Larger components are clipped, so that sums stay exact in 64 bits.
-_LARGEST = 1 << 22
+#: Vectors with larger scaled components travel as 64-bit integers, others as 32-bit ones.
+_LARGEST_NARROW = 1 << 22
 
 
 class ApproximationFile:
@@ -56,7 +57,36 @@ class ApproximationFile:
         return ids, scores
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+def _best_of_large(ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple:
+    """The same as ``ApproximationFile.best`` for components whose products pass 2^53.
+
+    Floating-point scores and their largest rounding error choose the vectors that may be
+    among the k best; those are scored with integers of any size. A score that does not
+    fit into 64 bits raises an OverflowError.
+    """
+    others = ids != query_id
+    ids, vectors = ids[others], vectors[others]
+    numbers, question = vectors.astype(float), query.astype(float)
+    about = numbers @ question
+    error = np.abs(numbers) @ np.abs(question) * (len(query) + 4) * 2.0**-52
+    if len(ids) > k:
+        near = about + error >= np.partition(about - error, -k)[-k]
+        ids, vectors = ids[near], vectors[near]
+    scores = vectors.astype(object) @ query.astype(object)
+    top = sorted(range(len(ids)), key=lambda at: (-scores[at], ids[at]))[:k]
+    return ids[top], np.array([scores[at] for at in top], np.int64)
+
+
+def _exact_in_floats(vectors: np.ndarray, queries: np.ndarray) -> bool:
+    """Whether all scores, and the bounds from cells, are whole numbers below 2^53."""
+    largest = [max(int(m.max()), -int(m.min())) for m in (vectors, queries)]
+    return vectors.shape[1] * (2 * largest[0] + CELLS) * largest[1] < 1 << 53
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    column = rows["vector"]
+    if rows["large"].null_count < len(rows):
+        column = pc.coalesce(rows["large"], column.cast(rows["large"].type))
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return flat.astype(np.int64).reshape(len(column), -1)
 
@@ -78,7 +108,8 @@ def search_top_k(
     """The k vectors of highest score for each query: query_id, rank, vec_id, score.
 
     Components are scaled by 1024 and rounded down; scores are integer inner
-    products. A query never finds its own id. Rows without an id, and vectors that
+    products, exact for components of any size; one that does not fit into 64 bits raises
+    an error, as does a scaled component. A query never finds its own id. Rows without an id, and vectors that
     are null, empty or hold a null or non-finite component, take no part; vectors only
     meet queries of their length. Of queries with equal ids one is used. Queries meet
     vectors in blocks of bounded size, each of which returns k rows a query at most.
@@ -86,16 +117,21 @@ def search_top_k(
 
     def scaled(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_col)
+        is_large = F.exists(vector, lambda x: F.abs(x.cast("double") * SCALE) > _LARGEST_NARROW)
+
+        def whole(x: Column) -> Column:
+            number = x.cast("double") * SCALE
+            too_large = F.raise_error(F.lit("vector component does not fit into 64 bits")).cast("long")
+            return F.when(F.abs(number) < 2.0**63, F.floor(number)).otherwise(too_large)
+
         return rows.where(
             F.col(id_col).isNotNull() & (F.size(vector) > 0) & _usable(vector)
         ).select(
             F.col(id_col).cast("long").alias("vec_id"),
-            F.transform(
-                vector,
-                lambda x: F.greatest(
-                    F.least(F.floor(x.cast("double") * SCALE), F.lit(_LARGEST)), F.lit(-_LARGEST)
-                ).cast("int"),
+            F.when(
+                ~is_large, F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
             ).alias("vector"),
+            F.when(is_large, F.transform(vector, whole)).alias("large"),
             F.size(vector).alias("length"),
         )
 
@@ -113,8 +149,14 @@ def search_top_k(
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if left.num_rows and right.num_rows:
-            file = ApproximationFile(left["vec_id"].to_numpy(), _matrix(left["vector"]))
-            query_ids, questions = right["vec_id"].to_numpy(), _matrix(right["vector"])
+            vec_ids, numbers = left["vec_id"].to_numpy(), _matrix(left)
+            query_ids, questions = right["vec_id"].to_numpy(), _matrix(right)
+            if not _exact_in_floats(numbers, questions):
+                for query_id, question in zip(query_ids, questions):
+                    ids, scores = _best_of_large(vec_ids, numbers, query_id, question, k)
+                    found.append((np.full(len(ids), query_id), ids, scores))
+                query_ids = query_ids[:0]
+            file = ApproximationFile(vec_ids, numbers) if len(query_ids) else None
             for at in range(0, len(query_ids), _QUERIES_AT_ONCE):
                 some = slice(at, at + _QUERIES_AT_ONCE)
                 bounds = file.bounds(questions[some])

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from repoflux.llm.url_filter import judge_urls
 from repoflux.llm.vector_search import search_top_k
@@ -22,6 +23,23 @@ def test_search_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert search_top_k(table.limit(0), queries).count() == 0
 
 
+def test_large_components_are_scored_exactly(spark):
+    dice = np.random.default_rng(4)
+    vectors = {i: (dice.normal(size=6) * 10.0 ** (i % 6)).tolist() for i in range(120)}
+    vectors |= {200: [2.0**20] * 6, 201: [2.0**20] * 5 + [2.0**20 + 2.0**-10], 202: [5000.0] * 6}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    scaled = {i: [int(np.floor(1024 * x)) for x in v] for i, v in vectors.items()}
+    expected = []
+    for q in (0, 5, 200, 202):
+        scores = {i: sum(a * b for a, b in zip(v, scaled[q])) for i, v in scaled.items() if i != q}
+        best = sorted((-score, i) for i, score in scores.items())[:10]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    found = search_top_k(table, table.where("vec_id IN (0, 5, 200, 202)")).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+    with pytest.raises(Exception, match="does not fit into 64 bits"):
+        search_top_k(spark.createDataFrame([(1, [1e30]), (2, [1.0])], table.schema), table.limit(1)).collect()
+
+
 def test_url_rules_and_mined_combinations(spark):
     urls = [
         "http://A.Example.org/es/1?q=/de/", "https://example.org/en/12", "https://example.org/en/2", "http://badexample.org/es/1",
