@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from repoflux import session
 from repoflux.llm import (
     byte_bpe,
+    collocations,
+    exact_duplicates,
+    filter_audit,
     licences,
     mixing,
     near_duplicates,
@@ -120,3 +123,19 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
         "cut.n_spans",
         F.sha2("cut.kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order, per language."""
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    return filter_audit.audit_orders(filter_audit.count_failures(documents, labels))
+
+
+def equal_texts(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the one of equal text that stays."""
+    return exact_duplicates.find_exact_duplicates(_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.rank_collocations(collocations.count_phrases(_table(spark, root, "documents")))
