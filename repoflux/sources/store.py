@@ -1,17 +1,24 @@
 """Stored tables that are replaced by publishing a new version.
 
 Rows are written once, as Parquet, to a new folder ``version=<number>`` below the
-table. A log then says which partitions, or that all of them, are read from that
-version; a log entry is one file, so it appears in one step. A write that fails
-leaves the table as it was, and a reader that opened the table before a
-replacement keeps its rows. Old versions stay until they are cleaned up outside
-this library. One job at a time may write a table.
+table. Then an entry of the table's log names every folder that makes up the table
+from now on: that of the version or, if only some partitions were replaced, one
+folder for each partition, old or new. An entry is one file, so it appears in one step,
+and the latest one says it all. Readers open the folders named there and no others,
+however often a table was replaced.
+
+A write that fails leaves the table as it was, and a reader that opened the table
+before a replacement keeps its rows. Old versions stay until they are cleaned up
+outside this library. One job at a time may write a table.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import time
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,27 +29,24 @@ from repoflux.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
+# Folders below the table; none for a table without rows.
+_ENTRY = "folders array<string>"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# One row per partition that a version provides; no column means the whole table.
-_LOG = "version bigint, column string, value string"
 
-
-def _claims(spark: SparkSession, path: str) -> list | None:
-    """Log entries that still count, or None for a plain Parquet folder.
-
-    Bounded by the partitions replaced since the last full replacement.
-    """
+def _current_folders(spark: SparkSession, path: str) -> list[str] | None:
+    """What the latest log entry names, or None for a plain Parquet folder."""
     try:
-        log = spark.read.schema(_LOG).parquet(f"{path}/_log")
+        entries = spark.read.schema(_ENTRY).parquet(f"{path}/_log").inputFiles()
     except AnalysisException:
         return None
-    full = log.where("column IS NULL").agg(F.max("version")).first()[0] or 0
-    return log.where(F.col("version") >= full).collect()
+    latest = max(entries, key=lambda file: int(re.search(r"/entry=(\d+)/", file)[1]), default=None)
+    return spark.read.schema(_ENTRY).parquet(latest).first()[0] if latest else None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a readable table is stored at ``path``."""
-    if _claims(spark, path):
+    if _current_folders(spark, path) is not None:
         return True
     try:
         columns = spark.read.parquet(path).columns
@@ -53,28 +57,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The published rows of the table at ``path``; also reads a plain Parquet folder."""
-    claims = _claims(spark, path)
-    if claims is None:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if schema:
-        fields = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
-        rows = spark.read.schema(fields).parquet(path)
-    else:
-        rows = spark.read.parquet(path)
-    latest: dict[str, int] = {}
-    for claim in sorted(claims, key=lambda c: c["version"]):
-        if claim["column"]:
-            latest[claim["value"]] = claim["version"]
-    full = [c["version"] for c in claims if not c["column"]]
-    wanted = F.col("version").isin(full)
-    column = next((c["column"] for c in claims if c["column"]), None)
-    if column:
-        value = F.coalesce(F.col(column).cast("string"), F.lit(""))
-        wanted = wanted & ~value.isin(list(latest))
-        for version in set(latest.values()):
-            own = [v for v, owner in latest.items() if owner == version]
-            wanted = wanted | ((F.col("version") == version) & value.isin(own))
-    rows = rows.where(wanted)
+    folders = _current_folders(spark, path)
+    reader = spark.read.schema(schema) if schema else spark.read
+    if folders is None:
+        return reader.parquet(path)
+    if not folders:  # all partitions were replaced by nothing
+        return spark.createDataFrame([], schema) if schema else reader.parquet(path).drop("version").limit(0)
+    rows = reader.option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))
     return rows.select(*schema.fieldNames()) if schema else rows.drop("version")
 
 
@@ -122,19 +111,44 @@ def written(df: DataFrame, path: str, version: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{path}/version={version}")
 
 
+def _partition_folders(spark: SparkSession, path: str, folder: str) -> dict[str, str]:
+    """The partitions below a folder of the table by name, ``column=value``.
+
+    Taken from Spark's listing of the files; nothing is read.
+    """
+    files = spark.read.schema("version long").parquet(f"{path}/{folder}").inputFiles()
+    below = {re.search(r"/(version=\d+)/([^/]+=[^/]+)/[^/]+$", unquote(file)) for file in files}
+    return {found[2]: f"{found[1]}/{found[2]}" for found in below if found}
+
+
 def publish(
     spark: SparkSession,
     path: str,
     version: int,
     partition_by: str | None = None,
-    values: list | None = None,
+    values: Iterable | None = None,
 ) -> None:
     """Read the whole table, or the partitions ``values``, from ``version`` on."""
+    new = f"version={version}"
     if values is None:
-        rows = [(version, None, None)]
+        folders = [new]
     else:
-        rows = [(version, partition_by, "" if v is None else str(v)) for v in values]
-    spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").parquet(f"{path}/_log")
+        current: dict[str, str] = {}
+        for folder in _current_folders(spark, path) or []:
+            if "/" in folder:
+                current[folder.split("/")[1]] = folder
+            else:
+                current |= _partition_folders(spark, path, folder)
+        found = _partition_folders(spark, path, new)
+        for value in values:
+            name = f"{partition_by}={_NULL_FOLDER if value is None else value}"
+            current.pop(name, None)
+            if name in found:
+                current[name] = found[name]
+        folders = sorted(current.values())
+    spark.createDataFrame([(folders,)], _ENTRY).coalesce(1).write.parquet(
+        f"{path}/_log/entry={time.time_ns()}"
+    )
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = "fetch_date") -> bool:
@@ -163,7 +177,7 @@ def replace_partitions(
     if not values:
         log.warning("no rows to store; %s left as it was", path)
         return False
-    publish(df.sparkSession, path, version, partition_by, list(values))
+    publish(df.sparkSession, path, version, partition_by, values)
     return True
 
 

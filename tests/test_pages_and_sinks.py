@@ -159,6 +159,24 @@ def test_daily_load_replaces_only_its_days_and_repeats_safely(spark, edge_items,
     assert again.count() == 7
 
 
+def test_reads_open_only_current_folders(spark, tmp_path):
+    target = str(tmp_path / "counts")
+    days = [dt.date(2025, 1, day) for day in (1, 2, 3)]
+    rows = spark.createDataFrame([(day, 0) for day in days], "fetch_date date, n int")
+    store.replace_table(rows, target)
+    opened = store.read_table(spark, target)
+    for n in range(1, 13):
+        store.replace_partitions(rows.where(F.col("fetch_date") == days[1]).withColumn("n", F.lit(n)), target)
+    table = store.read_table(spark, target)
+    assert {(r.fetch_date, r.n) for r in table.collect()} == {(days[0], 0), (days[1], 12), (days[2], 0)}
+    folders = {file.rsplit("/", 1)[0] for file in table.inputFiles()}
+    assert len(folders) == 3
+    assert {r.n for r in opened.collect()} == {0}  # a reader keeps what it has opened
+    store.replace_partitions(rows.limit(0), target, also=days)
+    assert store.read_table(spark, target).columns == ["n", "fetch_date"]
+    assert store.read_table(spark, target, rows.schema).count() == 0
+
+
 def test_malformed_timestamp_leaves_the_stored_table(spark, edge_items, tmp_path):
     target = str(tmp_path / "repositories")
     loads.load_bulk(spark, edge_items, target)
