@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repoflux.operators import pages as P
 from repoflux.operators.cleaning import clean_items
-from repoflux.plans import loads
+from repoflux.plans import erasure, loads
 from repoflux.session import prepare, run_folder
 from repoflux.sources import schemas, store, tables
 from repoflux.sources.schemas import CLEAN_COLUMNS, STORED_COLUMNS
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 YEAR = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(365)]
 SAME_SIZE = 1e-9
+ERASED_ACCOUNT = 83104552
 
 
 def backfill_listed_days(
@@ -124,3 +125,15 @@ def preview_bulk_reload(spark: SparkSession, root: str) -> DataFrame:
     log.info("a reload would alter %s", kinds)
     # Without a clean row, a reload leaves the table alone.
     return altered.limit(0) if set(kinds) == {"removed"} and clean.isEmpty() else altered
+
+
+def erase_owner_account(
+    spark: SparkSession, root: str, account: int = ERASED_ACCOUNT, target: str | None = None
+) -> DataFrame:
+    """Remove one owner account's records from every table, as a deletion request demands.
+
+    The tables are written anew under ``target``, with the names that they have under
+    ``root``, so the job can read what it wrote: it then erases nothing.
+    """
+    prepare(spark)
+    return erasure.erase_account(spark, root, target or run_folder(spark, "erase_owner_account"), account)

@@ -96,4 +96,6 @@ QUERIES = {
     "backfill_listed_days": deliveries.backfill_listed_days,
     "load_complete_days": deliveries.load_complete_days,
     "preview_bulk_reload": deliveries.preview_bulk_reload,
+    "metrics_from_database": tables.metrics_from_database,
+    "erase_owner_account": deliveries.erase_owner_account,
 }

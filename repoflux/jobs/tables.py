@@ -18,7 +18,7 @@ from repoflux.operators.cleaning import clean_items
 from repoflux.operators.metrics import METRIC_TABLES
 from repoflux.plans import current_state, loads, metric_tables
 from repoflux.session import prepare, run_folder
-from repoflux.sources import database, store, tables
+from repoflux.sources import database, schemas, store, tables
 from repoflux.sources.schemas import CLEAN_COLUMNS, STORED_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -160,10 +160,7 @@ def export_repositories_to_database(
     if not database.db_table_exists(spark, db, "repositories", properties):
         # Nothing was ever written: an empty input leaves no table behind.
         return rows.limit(0)
-    back = database.read_db_table(spark, db, "repositories", properties, partition_column="id")
-    return back.select(
-        *[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in CLEAN_COLUMNS]
-    )
+    return tables.scan_table(spark, db, **(properties or {}))
 
 
 def publish_metrics_to_database(
@@ -171,13 +168,30 @@ def publish_metrics_to_database(
 ) -> DataFrame:
     """Write the three metric tables into database tables of the same names."""
     db = url or _memory_db(spark, "metrics")
-    repos = tables.repositories(spark, root)
-    rows = []
-    for name, fn in METRIC_TABLES.items():
-        database.write_jdbc(fn(repos), db, name, properties)
-        exists = database.db_table_exists(spark, db, name, properties)
-        rows.append((name, database.count_db_table(spark, db, name, properties) if exists else 0))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    counts = metric_tables.publish_to_database(tables.repositories(spark, root), db, properties)
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def metrics_from_database(
+    spark: SparkSession, root: str, url: str | None = None, properties: dict | None = None
+) -> DataFrame:
+    """Load the stored repositories into the database, and compute the three metric tables
+    from what the database then holds, so that they agree with what its readers see.
+
+    Several connections read ranges of ids of the database table, and Spark aggregates
+    them. Returns the daily metrics as the database holds them. An empty
+    ``repositories`` changes no database table.
+    """
+    db = url or _memory_db(spark, "dashboards")
+    if tables.repositories(spark, root).isEmpty():
+        log.warning("no repositories to load; the database stays as it was")
+    else:
+        copy = export_repositories_to_database(spark, root, db, properties)
+        metric_tables.publish_to_database(copy, db, properties)
+    name = "daily_repo_metrics"
+    if not database.db_table_exists(spark, db, name, properties):
+        return spark.createDataFrame([], schemas.DAILY_REPO_METRICS)
+    return database.read_db_table(spark, db, name, properties).select(*schemas.DAILY_REPO_METRICS.fieldNames())
 
 
 def upsert_current_repositories(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

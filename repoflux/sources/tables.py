@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from repoflux.session import prepare
-from repoflux.sources import schemas
+from repoflux.sources import database, schemas, store
 
 DECLARED = {
     "repo_items": schemas.REPO_ITEMS,
@@ -82,11 +82,14 @@ def scan_pages(spark: SparkSession, path: str, start=None, end=None) -> DataFram
 
 
 def scan_table(spark: SparkSession, source: str, table: str = "repositories", **jdbc) -> DataFrame:
-    """The stored repositories table from a Parquet folder, or from a
-    database when ``source`` is a JDBC URL (read in parallel ranges of id)."""
-    prepare(spark)
-    if source.startswith("jdbc:"):
-        from repoflux.sources.database import read_db_table
+    """The stored repositories from a table folder or, when ``source`` is a JDBC
+    URL, from the database ``table``: several connections read ranges of its ids.
 
-        return read_db_table(spark, source, table, jdbc or None, partition_column="id")
-    return spark.read.schema(schemas.REPOSITORIES).parquet(source)
+    Columns have their declared types and order. The database copy has no ``fetch_date``.
+    """
+    prepare(spark)
+    if not source.startswith("jdbc:"):
+        return store.read_table(spark, source, schemas.REPOSITORIES)
+    rows = database.read_db_table(spark, source, table, jdbc or None, partition_column="id")
+    declared = {field.name: field.dataType for field in schemas.REPOSITORIES}
+    return rows.select(*(rows[c].cast(declared[c]).alias(c) for c in schemas.CLEAN_COLUMNS))
