@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repoflux.functions.columns import try_instant, window_end, window_start
-from repoflux.operators import audit
+from repoflux.operators import audit, timeline
 from repoflux.operators import pages as P
-from repoflux.operators.timeline import covered_seconds, sessionize
 from repoflux.sources import tables
 from repoflux.sources.schemas import ITEM_FIELDS
 
@@ -86,7 +85,7 @@ def window_coverage(spark: SparkSession, root: str) -> DataFrame:
         .select("fetch_date", lo.alias("lo"), hi.alias("hi"))
         .where(F.col("lo") <= F.col("hi"))
     )
-    covered = covered_seconds(intervals, ["fetch_date"])
+    covered = timeline.covered_seconds(intervals, ["fetch_date"])
     counts = searches.groupBy("fetch_date").agg(F.count(F.lit(1)).alias("searches"))
     out = counts.join(covered, "fetch_date", "left").withColumn(
         "covered_seconds", F.coalesce(F.col("covered_seconds"), F.lit(0)).cast("bigint")
@@ -162,17 +161,7 @@ def cross_page_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Landing runs separated by idle gaps of more than 30 minutes."""
-    pages = tables.search_pages(spark, root).select(
-        "fetch_date", "query", "page", "attempt", "landed_at"
-    )
-    distinct = pages.dropDuplicates(["query", "page", "attempt"])
-    sessions = sessionize(distinct, "landed_at", SESSION_GAP_SECONDS)
-    return sessions.groupBy("session_start").agg(
-        F.max("landed_at").alias("session_end"),
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_distinct("query").alias("searches"),
-        F.count_distinct("fetch_date").alias("days"),
-    )
+    return timeline.landing_sessions(tables.search_pages(spark, root), SESSION_GAP_SECONDS)
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:

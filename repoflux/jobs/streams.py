@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repoflux.jobs.landing import SESSION_GAP_SECONDS
 from repoflux.session import prepare, run_folder
 from repoflux.sources.tables import stream_path
-from repoflux.streaming import days
+from repoflux.streaming import days, sessions
 
 
 def _state(spark: SparkSession, label: str, state: str | None) -> str:
@@ -37,3 +38,10 @@ def stream_fetch_audit(spark: SparkSession, root: str, state: str | None = None)
     """Keep the per-search fetch audit current while pages stream in."""
     st = _state(spark, "stream_fetch_audit", state)
     return days.stream_audit(spark, stream_path(root, "search_pages"), st)
+
+
+def stream_landing_sessions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Landing runs separated by idle gaps of more than 30 minutes, kept current
+    while landed pages stream in, in whatever order."""
+    st = _state(spark, "stream_landing_sessions", state)
+    return sessions.stream_sessions(spark, stream_path(root, "search_pages"), st, SESSION_GAP_SECONDS)

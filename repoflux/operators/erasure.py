@@ -40,6 +40,7 @@ def _is_record(item: Column) -> Column:
 
 
 def _owner(item: Column) -> Column:
+    """The owner of a record; NULL for an element that is none."""
     return F.from_json(item, "owner struct<login: string, id: bigint>")["owner"]
 
 
@@ -92,16 +93,14 @@ def mark_page_records(pages: DataFrame, account: int, logins: Iterable[str]) ->
     for login in logins:
         mentions = mentions | text.contains(login.lower())
 
-    def position(item: Column, at: Column) -> Column:
-        owner = _owner(item)
-        return F.when(_is_record(item) & owned_by(owner["id"], owner["login"], account, logins), at)
+    def position(owner: Column, at: Column) -> Column:
+        return F.when(owned_by(owner["id"], owner["login"], account, logins), at)
 
-    gone = F.when(mentions, F.array_compact(F.transform("item_texts", position)))
+    texts = with_item_texts(pages).withColumn("_owners", F.when(mentions, F.transform("item_texts", _owner)))
     return (
-        with_item_texts(pages)
-        .withColumn("records", F.coalesce(F.size(F.filter("item_texts", _is_record)), F.lit(0)))
-        .withColumn("gone", F.coalesce(gone, F.array().cast("array<int>")))
-        .drop("item_texts")
+        texts.withColumn("records", F.coalesce(F.size(F.filter("item_texts", _is_record)), F.lit(0)))
+        .withColumn("gone", F.coalesce(F.array_compact(F.transform("_owners", position)), F.array().cast("array<int>")))
+        .drop("item_texts", "_owners")
     )
 
 

@@ -37,6 +37,41 @@ def sessionize(df: DataFrame, time_col: str, gap_seconds: int) -> DataFrame:
     return rows.join(sessions, "_slot", "left").drop("_slot")
 
 
+def landing_sessions(attempts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Landing runs separated by idle gaps of more than ``gap_seconds``.
+
+    ``attempts`` has the fetch_date, query, page, attempt and landed_at of landed rows;
+    rows of the same query, page and attempt count once.
+    """
+    distinct = attempts.dropDuplicates(["query", "page", "attempt"])
+    return sessionize(distinct, "landed_at", gap_seconds).groupBy("session_start").agg(
+        F.max("landed_at").alias("session_end"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_distinct("query").alias("searches"),
+        F.count_distinct("fetch_date").alias("days"),
+    )
+
+
+def join_intervals(intervals: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``joined_start`` and ``joined_end``: the session that intervals no more than
+    ``gap_seconds`` apart make up together.
+
+    ``intervals`` has a ``session_start`` and a ``session_end`` and one row per landing run,
+    so it is put in order in one task.
+    """
+    in_order = Window.orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(reach) > gap_seconds * 1_000_000
+    starts = F.when(reach.isNull() | apart, F.col("session_start"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        intervals.withColumn("_start", starts)
+        .withColumn("joined_start", F.max("_start").over(so_far))
+        .withColumn("joined_end", F.max("session_end").over(Window.partitionBy("joined_start")))
+        .drop("_start")
+    )
+
+
 def covered_seconds(intervals: DataFrame, group_cols: list[str]) -> DataFrame:
     """Distinct whole seconds inside at least one [start, end] interval.
 

@@ -29,6 +29,7 @@ from repoflux.sources.store import (
     read_or_empty,
     read_table,
     replace_partitions,
+    seed_table,
     table_exists,
 )
 
@@ -41,15 +42,17 @@ def run_day_stream(
     on_days: Callable[[list], None],
     day_col: str = "fetch_date",
     max_files_per_trigger: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Stream ``source`` into ``state``/landing and call ``on_days`` with the
-    days each micro-batch touched. Runs until all available input is read."""
+    days each micro-batch touched. Runs until all available input is read.
+    ``keep`` says what of the rows is stored; it must give them a ``day_col``."""
     prepare(spark)
     landing = f"{state}/landing"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = keep(reader.parquet(source))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         by_partition(batch, day_col).write.mode("overwrite").partitionBy(day_col).parquet(
@@ -69,11 +72,13 @@ def run_day_stream(
     query.awaitTermination()
 
 
-def landed_days(spark: SparkSession, landing: str, schema: T.StructType, days: list) -> DataFrame:
+def landed_days(
+    spark: SparkSession, landing: str, schema: T.StructType, days: list, day_col: str = "fetch_date"
+) -> DataFrame:
     """The landed copy's rows of the given days (partition-pruned)."""
     fields = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     rows = spark.read.schema(fields).parquet(landing).select(*schema.fieldNames())
-    return rows.where(F.col("fetch_date").isin(days))
+    return rows.where(F.col(day_col).isin(days))
 
 
 def stream_pages(
@@ -83,23 +88,31 @@ def stream_pages(
 
     A day with a search that ends on an HTTP error stays as stored before until
     more of its pages arrive. If such a day is left when all input is read, an
-    error is raised.
+    error is raised. These days are kept with the other state, so a restart that
+    finds no new pages raises the error again.
     """
-    blocked: set = set()
     landing = f"{state}/landing"
     target = f"{state}/repositories"
+    failed_days = f"{state}/failed_days"
+
+    def failed_so_far() -> set:
+        return {r[0] for r in read_or_empty(spark, failed_days, "fetch_date date").collect()}
 
     def on_days(days: list) -> None:
         annotated = loads.annotate_landed(landed_days(spark, landing, schemas.SEARCH_PAGES, days))
-        failed = P.http_error_endings(annotated).select("fetch_date").distinct().collect()
-        blocked.difference_update(days)
-        blocked.update(r[0] for r in failed)
-        ready = [day for day in days if day not in blocked]
+        failed = {r[0] for r in P.http_error_endings(annotated).select("fetch_date").distinct().collect()}
+        ready = [day for day in days if day not in failed]
         fresh = loads.clean_landed(annotated.where(F.col("fetch_date").isin(ready)))
         replace_partitions(fresh.select(*schemas.STORED_COLUMNS), target, also=ready)
+        before = failed_so_far()
+        now = before - set(days) | failed
+        if now != before:
+            rows = spark.createDataFrame([(day,) for day in now], "fetch_date date")
+            seed_table(rows, failed_days, partition_by=None)
 
     run_day_stream(spark, source, schemas.SEARCH_PAGES, state, on_days,
                    max_files_per_trigger=max_files_per_trigger)
+    blocked = failed_so_far()
     if blocked:
         listed = ", ".join(map(str, sorted(blocked)))
         raise loads.HttpErrorEnding(f"searches of these days end on an HTTP error: {listed}")

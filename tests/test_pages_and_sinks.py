@@ -312,8 +312,9 @@ def test_page_stream_gets_past_a_retried_error(spark, tmp_path):
     ]
     state, glob = str(tmp_path / "state"), str(source / "*")
     pages_frame(spark, first).coalesce(1).write.parquet(str(source / "part=1"))
-    with pytest.raises(loads.HttpErrorEnding):
-        streams.stream_pages(spark, glob, state)
+    for _ in range(2):  # a restart without new pages fails as well
+        with pytest.raises(loads.HttpErrorEnding, match=day):
+            streams.stream_pages(spark, glob, state)
     pages_frame(spark, retry).coalesce(1).write.parquet(str(source / "part=2"))
     got = streams.stream_pages(spark, glob, state)
     whole = loads.backfill(spark, pages_frame(spark, first + retry), str(tmp_path / "whole"))
