@@ -98,5 +98,6 @@ QUERIES = {
     "preview_bulk_reload": deliveries.preview_bulk_reload,
     "metrics_from_database": tables.metrics_from_database,
     "erase_owner_account": deliveries.erase_owner_account,
+    "plan_followup_searches": tables.plan_followup_searches,
     "stream_landing_sessions": streams.stream_landing_sessions,
 }

@@ -226,3 +226,13 @@ def quarantine_bad_pages(spark: SparkSession, root: str, warehouse: str | None =
     return bad.select(
         "fetch_date", "query", "page", "attempt", "status", "outcome", "ends_search", "later_pages"
     )
+
+
+def plan_followup_searches(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store the searches that the collector still has to run, with narrowed windows, for
+    what the result cap or an early end left out. A new list replaces the old one."""
+    wh = _warehouse(spark, "plan_followup_searches", warehouse)
+    target = f"{wh}/followup_searches"
+    planned = P.followup_searches(P.annotate(tables.search_pages(spark, root)))
+    store.seed_table(planned, target, partition_by=None)
+    return store.read_table(spark, target, planned.schema)

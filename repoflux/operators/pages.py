@@ -18,11 +18,13 @@ the per-query groups stay small however large the landing table grows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repoflux.functions.columns import window_end, window_start
+from repoflux.functions.columns import try_instant, window_end, window_start
 from repoflux.sources.schemas import ITEM, ITEM_FIELDS, PAGE_BODY
 
 OUTCOMES = ("lost", "capped", "http_error", "invalid", "empty", "ok")
@@ -205,10 +207,10 @@ def landed_items(annotated: DataFrame) -> DataFrame:
     )
 
 
-def fetch_audit(annotated: DataFrame, cap: int = 1000) -> DataFrame:
+def fetch_audit(annotated: DataFrame, cap: int = 1000, more: Sequence[Column] = ()) -> DataFrame:
     """Per search: reported total, kept pages and items, how it ended, and
     whether the result cap lost items. Grouped on the query partitioning, so
-    no further shuffle.
+    no further shuffle. ``more`` aggregates of each search's pages may follow.
     """
     at_end = F.col("is_final") & (F.col("page") == F.col("end_page"))
     audit = annotated.groupBy("fetch_date", "query").agg(
@@ -222,10 +224,50 @@ def fetch_audit(annotated: DataFrame, cap: int = 1000) -> DataFrame:
         F.coalesce(F.max(F.when(at_end, F.col("outcome"))), F.lit("missing")).alias(
             "end_outcome"
         ),
+        *more,
     )
     return audit.withColumn("over_cap", F.col("total_count") > F.lit(cap))
 
 
+def followup_searches(annotated: DataFrame) -> DataFrame:
+    """Searches still to run for what the result cap or an early end left out.
+
+    Results come newest first, so what is missing is older than the last kept page. The
+    new search ends at the latest creation time on that page, which it returns again:
+    other repositories may have been created in the same second. Times count in whole
+    seconds, and only if they lie in the old window; without any, the window stays whole.
+    """
+    start, end = F.unix_seconds(window_start("query")), F.unix_seconds(window_end("query"))
+
+    def created(item: Column) -> Column:
+        seconds = F.unix_seconds(try_instant(item["created_at"]))
+        return F.when(seconds.between(start, end), seconds)
+
+    on_last_page = F.col("kept") & (F.col("page") == F.col("end_page") - 1)
+    latest = F.max(F.when(on_last_page, F.array_max(F.transform("items", created))))
+    searches = fetch_audit(annotated, more=[latest.alias("_latest")])
+    next_end = F.timestamp_seconds(F.coalesce("_latest", end))
+    text = F.date_format("next_end", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    replaced = F.regexp_replace("query", F.lit(r"(?s)^(.*?created:[^\s]+?\.\.)[0-9T:+\-Z.]+"), F.concat(F.lit("$1"), text))
+    return (
+        searches.where(F.coalesce("over_cap", F.lit(False)) | (F.col("end_outcome") != "empty"))
+        .withColumn("next_end", next_end)
+        .select(
+            "fetch_date",
+            "query",
+            "end_outcome",
+            "items_kept",
+            "total_count",
+            F.when(
+                F.col("total_count").isNotNull(),
+                F.greatest(F.lit(0), F.col("total_count") - F.col("items_kept")),
+            ).alias("missing"),
+            "next_end",
+            F.coalesce(replaced, "query").alias("next_query"),
+        )
+    )
+
+
 def http_error_endings(annotated: DataFrame) -> DataFrame:
     """Searches that ended on a page with an HTTP error."""
     return fetch_audit(annotated).where(F.col("end_outcome") == "http_error")

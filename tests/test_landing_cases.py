@@ -149,3 +149,38 @@ def test_heavy_values_come_from_one_pass(spark):
     assert "MapInPandas" not in found._jdf.queryExecution().toString()
     ((owner, rows),) = found.collect()
     assert owner == 7 and 970 <= rows <= 1000
+
+
+def test_followup_searches_start_where_the_last_kept_page_ended(spark):
+    def items(*times):
+        return [{**json_item(i), "created_at": t and f"{DAY}T{t}" if t != "" else ""} for i, t in enumerate(times)]
+
+    window = search("10:00:00", "12:00:00")
+    rows = [
+        # Capped after page 2: the latest time on that page counts, within the window and in UTC.
+        page_row(DAY, f"{window} a", 1, page_body(items("11:59:00Z", "11:50:00Z"), total=1500)),
+        page_row(DAY, f"{window} a", 2, page_body(items("11:20:00Z", "13:30:00+02:00", "12:00:01Z", None, "", "soon"), 1500)),
+        page_row(DAY, f"{window} a", 3, '{"message": "made up"}', status=422),
+        # All was returned: nothing to do.
+        page_row(DAY, f"{window} b", 1, page_body(items("11:00:00Z"))),
+        page_row(DAY, f"{window} b", 2, page_body([])),
+        # Complete, but the total is over the cap.
+        page_row(DAY, f"is:public {window} c", 1, page_body(items("12:00:00.7Z"), total=1001)),
+        page_row(DAY, f"is:public {window} c", 2, page_body([])),
+        # No page was kept, and the total is unknown.
+        page_row(DAY, f"{window} d", 1, None, status=None),
+        # The last kept page has no time to go by.
+        page_row(DAY, f"{window} e", 1, page_body(items("09:59:59Z", None), total=1)),
+        # There is no window to narrow.
+        page_row(DAY, "f", 1, "<html>"),
+    ]
+    found = P.followup_searches(P.annotate(pages_frame(spark, rows)))
+    got = {r.query[-1]: (r.end_outcome, r.items_kept, r.missing, r.next_end and f"{r.next_end:%H:%M:%S}", r.next_query)
+           for r in found.collect()}
+    assert got == {
+        "a": ("capped", 8, 1492, "11:30:00", search("10:00:00", "11:30:00") + " a"),
+        "c": ("empty", 1, 1000, "12:00:00", f"is:public {window} c"),
+        "d": ("lost", 0, None, "12:00:00", f"{window} d"),
+        "e": ("missing", 2, 0, "12:00:00", f"{window} e"),
+        "f": ("invalid", 0, None, None, "f"),
+    }
