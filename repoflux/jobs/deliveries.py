@@ -39,8 +39,8 @@ def backfill_listed_days(
     pages = tables.search_pages(spark, root).where(F.col("fetch_date").isin(days))
     annotated = loads.annotate_landed(pages)
     loads.check_http_errors(annotated)
-    counts = loads.log_cleaning_counts(P.explode_items(annotated), loads.PAGE_ORDER)
-    store.replace_table(loads.clean_landed(annotated), target)
+    clean, counts = loads.clean_and_count(P.explode_items(annotated), loads.PAGE_ORDER)
+    store.replace_table(clean, target)
     names = ["raw", "removed_flags", "duplicates", "null_keys", "final"]
     # Both sides have one row per day.
     report = listed.join(counts, "fetch_date", "left").na.fill(0, names)

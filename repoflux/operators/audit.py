@@ -33,7 +33,11 @@ def cleaning_audit(
 ) -> DataFrame:
     """Per collection day and in total (``fetch_date`` NULL): raw rows, rows
     removed by flags, as duplicates and for missing keys, and final rows."""
-    tagged = tag_rejections(items, batch_cols, order)
+    return count_rejections(tag_rejections(items, batch_cols, order))
+
+
+def count_rejections(tagged: DataFrame) -> DataFrame:
+    """The counts of :func:`cleaning_audit` for rows that are tagged already."""
     reason = F.col("reason")
     return tagged.rollup("fetch_date").agg(
         F.count(F.lit(1)).alias("raw"),

@@ -234,6 +234,17 @@ def prepare_candidates(
     return drop_null_keys(df)
 
 
+def finish_cleaning(survivors: DataFrame, batch_cols: Sequence[str] = ("fetch_date",)) -> DataFrame:
+    """Steps 4 to 6 for the rows that survive the others: the clean columns plus fetch_date.
+
+    Columns that a source never had are left out.
+    """
+    df = impute_sizes(survivors, batch_cols)
+    df = fill_language(df)
+    df = parse_timestamps(df)
+    return select_existing(df, [*CLEAN_COLUMNS, "fetch_date"])
+
+
 def clean_items(
     items: DataFrame,
     batch_cols: Sequence[str] = ("fetch_date",),
@@ -244,11 +255,7 @@ def clean_items(
     One row per (batch, id). ``order`` gives arrival order within a batch
     (``seq`` for bulk exports; query, page and position for search results).
     """
-    df = prepare_candidates(items, batch_cols, order)
-    df = impute_sizes(df, batch_cols)
-    df = fill_language(df)
-    df = parse_timestamps(df)
-    return df.select(*CLEAN_COLUMNS, "fetch_date")
+    return finish_cleaning(prepare_candidates(items, batch_cols, order), batch_cols)
 
 
 def tag_rejections(

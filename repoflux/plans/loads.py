@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from repoflux.operators import audit
 from repoflux.operators import pages as P
-from repoflux.operators.cleaning import clean_items
+from repoflux.operators.cleaning import clean_items, finish_cleaning, flatten_owner, tag_rejections
 from repoflux.sources import schemas
+from repoflux.sources.schemas import CLEAN_COLUMNS
 from repoflux.sources.store import (
     materialize,
     publish,
@@ -80,18 +81,28 @@ def backfill(spark: SparkSession, pages: DataFrame, target: str) -> DataFrame:
     """
     annotated = annotate_landed(pages)
     check_http_errors(annotated)
-    log_cleaning_counts(P.explode_items(annotated), PAGE_ORDER)
-    replace_table(clean_landed(annotated), target)
+    clean, _ = clean_and_count(P.explode_items(annotated), PAGE_ORDER)
+    replace_table(clean, target)
     return read_or_empty(spark, target, schemas.REPOSITORIES)
 
 
-def log_cleaning_counts(items: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Log raw, removed and final counts per collection day and in total.
+def clean_and_count(
+    items: DataFrame, order: tuple[str, ...] = ("seq",)
+) -> tuple[DataFrame, DataFrame]:
+    """The clean rows of ``items``, and the raw, removed and final counts per collection
+    day and in total, which are logged.
 
-    The audit has one row per day, so collecting it is bounded by the
-    calendar, not by the data. Returns the audit.
+    Every record is ranked and tagged once, into a checkpoint that serves both. What is
+    known of removed records is not kept there. The counts have one row per day, so
+    collecting them is bounded by the calendar, not by the data.
     """
-    counts = materialize(audit.cleaning_audit(items, order=order))
+    tagged = flatten_owner(tag_rejections(items, order=order))
+    needed = [c for c in tagged.columns if c in CLEAN_COLUMNS]
+    survives = F.col("reason").isNull()
+    tagged = materialize(
+        tagged.select("fetch_date", "reason", *(F.when(survives, tagged[c]).alias(c) for c in needed))
+    )
+    counts = audit.count_rejections(tagged)
     for r in counts.orderBy(F.asc_nulls_last("fetch_date")).collect():
         log.info(
             "day %s: raw %d, flags %d, duplicates %d, null keys %d, final %d",
@@ -102,13 +113,13 @@ def log_cleaning_counts(items: DataFrame, order: tuple[str, ...] = ("seq",)) ->
             r["null_keys"],
             r["final"],
         )
-    return counts
+    return finish_cleaning(tagged.where(survives)), counts
 
 
 def load_bulk(spark: SparkSession, items: DataFrame, target: str) -> DataFrame:
     """Rebuild the stored table at ``target`` from a bulk export."""
-    log_cleaning_counts(items)
-    replace_table(clean_items(items), target)
+    clean, _ = clean_and_count(items)
+    replace_table(clean, target)
     return read_or_empty(spark, target, schemas.REPOSITORIES)
 
 
