@@ -49,11 +49,18 @@ def _memory_db(spark: SparkSession, label: str) -> str:
     return f"jdbc:derby:memory:{label}_{uuid.uuid4().hex[:8]};create=true"
 
 
-def backfill_repositories(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild the stored repositories table from all landed search pages."""
+def backfill_repositories(
+    spark: SparkSession, root: str, warehouse: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Rebuild the stored repositories table from all landed search pages.
+
+    ``landing`` is a folder to read them from instead, filled by
+    :func:`repoflux.sources.tables.add_to_landing`.
+    """
     wh = _warehouse(spark, "backfill_repositories", warehouse)
+    pages = tables.scan_pages(spark, landing) if landing else tables.search_pages(spark, root)
     with loads.timed("backfill"):
-        return loads.backfill(spark, tables.search_pages(spark, root), f"{wh}/repositories")
+        return loads.backfill(spark, pages, f"{wh}/repositories", by_query=landing is not None)
 
 
 def load_bulk_items(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -131,19 +131,21 @@ def take_page_prefix(counted: DataFrame) -> DataFrame:
     ).drop("_ok_run")
 
 
-def annotate(pages: DataFrame) -> DataFrame:
+def annotate(pages: DataFrame, by_query: bool = False) -> DataFrame:
     """One row per distinct landed attempt, decoded and classified, with
     ``is_final``, ``final_outcome``, ``kept`` and ``end_page``.
 
     Identical landed rows are kept once. Bodies are decoded first, so only
     the columns that a caller uses are shuffled. That happens once, by
     ``query``; every later window partitions by ``query`` (and page), so they
-    all run on that one partitioning.
+    all run on that one partitioning. With ``by_query`` the rows come from a table that
+    is bucketed by ``query``, and stay where they are.
     """
-    by_query = parse_pages(pages).repartition("query")
+    parsed = parse_pages(pages)
+    searches = parsed if by_query else parsed.repartition("query")
     copies = Window.partitionBy("query", "page", "attempt").orderBy("landed_at")
     distinct = (
-        by_query.withColumn("_copy", F.row_number().over(copies))
+        searches.withColumn("_copy", F.row_number().over(copies))
         .where("_copy = 1")
         .drop("_copy")
     )

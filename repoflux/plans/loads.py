@@ -50,13 +50,13 @@ def in_days(df: DataFrame, first: dt.date | str | None, last: dt.date | str | No
     return df
 
 
-def annotate_landed(pages: DataFrame) -> DataFrame:
+def annotate_landed(pages: DataFrame, by_query: bool = False) -> DataFrame:
     """Classified and counted pages, computed once into a checkpoint.
 
     The raw body is dropped after decoding; the checkpoint serves both the
     check for HTTP-error endings and the cleaning, so bodies are decoded once.
     """
-    return materialize(P.annotate(pages).drop("body"))
+    return materialize(P.annotate(pages, by_query).drop("body"))
 
 
 def check_http_errors(annotated: DataFrame) -> None:
@@ -72,14 +72,15 @@ def clean_landed(annotated: DataFrame) -> DataFrame:
     return clean_items(P.explode_items(annotated), order=PAGE_ORDER)
 
 
-def backfill(spark: SparkSession, pages: DataFrame, target: str) -> DataFrame:
+def backfill(spark: SparkSession, pages: DataFrame, target: str, by_query: bool = False) -> DataFrame:
     """Rebuild the stored table at ``target`` from landed pages.
 
     Fails before writing if a search ended on an HTTP error; computes all
     rows before replacing; leaves the table alone when no row survives.
-    Returns the stored table read back.
+    Returns the stored table read back. ``by_query`` says that the pages are
+    bucketed by search, which saves a shuffle.
     """
-    annotated = annotate_landed(pages)
+    annotated = annotate_landed(pages, by_query)
     check_http_errors(annotated)
     clean, _ = clean_and_count(P.explode_items(annotated), PAGE_ORDER)
     replace_table(clean, target)

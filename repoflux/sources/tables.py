@@ -7,12 +7,19 @@ where they hold repositories.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repoflux.session import prepare
 from repoflux.sources import database, schemas, store
 
+#: Buckets of a landing table.
+LANDING_BUCKETS = 64
+
 DECLARED = {
     "repo_items": schemas.REPO_ITEMS,
     "search_pages": schemas.SEARCH_PAGES,
@@ -64,16 +71,42 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def scan_pages(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
-    """Landed search responses at ``path`` (a Parquet table, partitioned by
-    ``fetch_date`` or not) for fetch days [start, end]; the day filter prunes
-    partitions and row groups at the scan."""
-    import datetime as dt
+def _register_landing(spark: SparkSession, path: str, buckets: int) -> str:
+    """Name a landing folder in the catalog, which is where Spark keeps how it is bucketed."""
+    name = f"landing_{hashlib.sha256(f'{path} {buckets}'.encode()).hexdigest()[:16]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.SEARCH_PAGES)
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY (query) SORTED BY (fetch_date) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return name
+
+
+def add_to_landing(pages: DataFrame, path: str, buckets: int = LANDING_BUCKETS) -> None:
+    """Append landed search responses to a folder that is bucketed by search.
+
+    All attempts of a search lie in one bucket, so the page rules, which compare them, can
+    run where the rows are read. Choose ``buckets`` so that one fits a task when the table
+    is full; it cannot be changed later.
+    """
+    spark = pages.sparkSession
+    prepare(spark)
+    name = _register_landing(spark, path, buckets)
+    by_bucket = pages.select(*schemas.SEARCH_PAGES.fieldNames()).repartition(buckets, "query")
+    by_bucket.write.insertInto(name)
 
-    from pyspark.sql import functions as F
 
+def scan_pages(
+    spark: SparkSession, path: str, start=None, end=None, buckets: int = LANDING_BUCKETS
+) -> DataFrame:
+    """The landed responses that :func:`add_to_landing` stored, for fetch days [start, end].
+
+    The day filter skips row groups. Pass the rows to the page rules with
+    ``by_query=True``: they then need no shuffle.
+    """
     prepare(spark)
-    pages = spark.read.schema(schemas.SEARCH_PAGES).parquet(path)
+    pages = spark.table(_register_landing(spark, path, buckets))
     if start is not None:
         pages = pages.where(F.col("fetch_date") >= F.lit(dt.date.fromisoformat(str(start))))
     if end is not None:

@@ -11,6 +11,7 @@ import re
 import pytest
 
 from repoflux.jobs import registry
+from repoflux.jobs.tables import backfill_repositories
 from repoflux.operators import cleaning, metrics, sketches
 from repoflux.operators import pages as P
 from repoflux.plans import loads
@@ -74,6 +75,18 @@ def test_page_rules_shuffle_once_by_query(spark, root):
     assert "hashpartitioning(query" in plan
 
 
+def test_page_rules_need_no_shuffle_on_a_landing_table(spark, root, tmp_path):
+    pages, landing = tables.search_pages(spark, root), str(tmp_path / "landing")
+    tables.add_to_landing(pages.where("page = 1"), landing)
+    tables.add_to_landing(pages.where("page > 1"), landing)
+    audit = P.fetch_audit(P.annotate(tables.scan_pages(spark, landing, "2025-01-01", "2025-12-31"), by_query=True))
+    plan = plan_of(audit)
+    assert "Exchange" not in plan and "GreaterThanOrEqual(fetch_date" in plan
+    assert sorted(audit.collect()) == sorted(P.fetch_audit(P.annotate(pages)).collect())
+    stored = backfill_repositories(spark, "", landing=landing)
+    assert stored.exceptAll(backfill_repositories(spark, root)).isEmpty()
+
+
 def test_metric_scan_reads_only_needed_columns(spark, root):
     plan = plan_of(metrics.language_summary(tables.repositories(spark, root)))
     schema_line = next(line for line in plan.splitlines() if "ReadSchema" in line)
