@@ -16,7 +16,6 @@ from pyspark.ml.feature import (
     HashingTF,
     Interaction,
     OneHotEncoder,
-    RegexTokenizer,
     StringIndexer,
     VectorAssembler,
 )
@@ -26,11 +25,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoflux.functions.columns import utc_date
-from repoflux.operators.cleaning import UNKNOWN_LANGUAGE, fill_language, parse_timestamps
+from repoflux.operators.cleaning import (
+    UNKNOWN_LANGUAGE,
+    fill_language,
+    impute_sizes,
+    parse_timestamps,
+    prepare_candidates,
+)
+from repoflux.sources.store import materialize
 
 HOLDOUT_SHARE = 0.2
 EMPTY_LANGUAGE = "(empty)"
 HASH_FEATURES = 1 << 18
+ROOT_ENTRY_WEIGHT = 5
 
 
 def _language_category():
@@ -44,38 +51,44 @@ def holdout(col: str = "id", share: float = HOLDOUT_SHARE, seed: int = 11):
     return F.pmod(F.xxhash64(F.lit(seed), F.col(col)), F.lit(1000)) < int(share * 1000)
 
 
-# Language from name, description and owner ----------------------------------
+# Language from root files, name, description and owner -------------------------
 
 
-def _language_text(df: DataFrame) -> DataFrame:
-    # Owner id and type become tokens of their own, beside the words of the
-    # name (split at -, _ and case changes) and of the description.
+def _language_words(df: DataFrame, contents: DataFrame | None) -> DataFrame:
+    """Add ``_words``: the names in the root folder, the words of name and description, and
+    the owner. Root names tell most, so each counts several times."""
     name = F.regexp_replace(F.coalesce(F.col("name"), F.lit("")), r"([a-z])([A-Z])", "$1 $2")
-    return df.withColumn(
-        "_text",
-        F.concat_ws(
-            " ",
-            name,
-            F.coalesce(F.col("description"), F.lit("")),
-            F.concat(F.lit("owner"), F.col("user_id").cast("string")),
-            F.concat(F.lit("type"), F.coalesce(F.col("user_type"), F.lit("none"))),
-        ),
+    text = F.lower(F.concat_ws(" ", name, "description"))
+    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    owner = F.array(
+        F.concat(F.lit("owner "), F.coalesce(F.col("user_id").cast("string"), F.lit(""))),
+        F.concat(F.lit("type "), F.coalesce("user_type", F.lit(""))),
+    )
+    if contents is None:
+        return df.withColumn("_words", F.concat(words, owner))
+    files = contents.select("id", F.transform("root_entries", lambda e: F.concat(F.lit("/"), e)).alias("_files"))
+    files_or_none = F.coalesce("_files", F.array().cast("array<string>"))
+    return df.join(files, "id", "left").withColumn(
+        "_words", F.concat(*[files_or_none] * ROOT_ENTRY_WEIGHT, words, owner)
     )
 
 
 def language_pipeline() -> Pipeline:
+    # The complement form is not drawn to the most common languages.
     return Pipeline(
         stages=[
             StringIndexer(inputCol="language", outputCol="label", handleInvalid="keep"),
-            RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+"),
             HashingTF(inputCol="_words", outputCol="features", numFeatures=HASH_FEATURES),
-            NaiveBayes(smoothing=1.0, modelType="multinomial"),
+            NaiveBayes(smoothing=1.0, modelType="complement"),
         ]
     )
 
 
-def language_model(repos: DataFrame, holdout_share: float = HOLDOUT_SHARE):
-    """Train on repositories with a known language; returns the fitted
+def language_model(
+    repos: DataFrame, contents: DataFrame | None = None, holdout_share: float = HOLDOUT_SHARE
+):
+    """Train on repositories with a known language and, where given, on the names in
+    their root folders (``id``, ``root_entries``); returns the fitted
     pipeline and its held-out accuracy next to the most-common-language
     baseline, as a one-row DataFrame. Held-out languages that training never saw
     count as misses. Spellings that differ in case or outer spaces are one
@@ -89,9 +102,9 @@ def language_model(repos: DataFrame, holdout_share: float = HOLDOUT_SHARE):
         .groupBy("_key")
         .agg(F.max_by("language", F.struct("count", "language")).alias("_name"))
     )
-    known = _language_text(
-        spelled.withColumn("_key", key).join(names, "_key").withColumn("language", F.col("_name"))
-    )
+    spelled = spelled.withColumn("_key", key).join(names, "_key").withColumn("language", F.col("_name"))
+    # Stored once, as every step of the training reads it.
+    known = materialize(_language_words(spelled, contents).select("id", "language", "_words"))
     test_mask = holdout("id", holdout_share)
     train, test = known.where(~test_mask), known.where(test_mask)
     model = language_pipeline().fit(train)
@@ -106,15 +119,13 @@ def language_model(repos: DataFrame, holdout_share: float = HOLDOUT_SHARE):
     return model, report
 
 
-def predict_missing_language(repos: DataFrame) -> DataFrame:
+def predict_missing_language(repos: DataFrame, contents: DataFrame | None = None) -> DataFrame:
     """Guess the language of rows stored as 'Unknown'."""
-    model, _ = language_model(repos)
+    model, _ = language_model(repos, contents)
     labels = model.stages[0].labels
-    unknown = _language_text(repos.where(F.col("language") == UNKNOWN_LANGUAGE))
+    unknown = _language_words(repos.where(F.col("language") == UNKNOWN_LANGUAGE), contents)
     # These rows have no label; score with the later stages only.
-    scored = model.stages[1].transform(unknown)
-    scored = model.stages[2].transform(scored)
-    scored = model.stages[3].transform(scored)
+    scored = model.stages[2].transform(model.stages[1].transform(unknown))
     names = F.array(*[F.lit(x) for x in labels])
     return scored.select(
         "id",
@@ -128,8 +139,8 @@ def predict_missing_language(repos: DataFrame) -> DataFrame:
 # Sizes from owner, language and counts ---------------------------------------
 
 
-def _size_features(df: DataFrame) -> DataFrame:
-    """Numeric features. The owner's mean log size in the batch leaves the
+def _size_features(df: DataFrame, contents: DataFrame | None) -> DataFrame:
+    """Numeric features, among them the number of files (``id``, ``files``) where it is known. The owner's mean log size in the batch leaves the
     row itself out, so training never sees its own target. Owner and day
     statistics are partial aggregates joined back, so a dominant owner does
     not load one task."""
@@ -146,10 +157,16 @@ def _size_features(df: DataFrame) -> DataFrame:
         F.col("_log_size").isNotNull(), F.col("_s") - F.col("_log_size")
     ).otherwise(F.col("_s"))
     own = F.when(others > 0, others_sum / others)
+    if contents is None:
+        df = df.withColumn("files", F.lit(None).cast("long"))
+    else:
+        df = df.join(contents.select("id", "files"), "id", "left")
     return df.withColumns(
         {
             "_has_owner_size": own.isNotNull().cast("double"),
             "_owner_log_size_f": F.coalesce(own, F.col("_day_log_size"), F.lit(0.0)),
+            "_has_files": F.col("files").isNotNull().cast("double"),
+            "_log_files": F.log1p(F.coalesce(F.col("files"), F.lit(0)).cast("double")),
             "_log_stars": F.log1p(F.coalesce(F.col("stargazers_count"), F.lit(0)).cast("double")),
             "_log_forks": F.log1p(F.coalesce(F.col("forks"), F.lit(0)).cast("double")),
             "_log_watchers": F.log1p(F.coalesce(F.col("watchers"), F.lit(0)).cast("double")),
@@ -167,6 +184,8 @@ def size_pipeline() -> Pipeline:
                 inputCols=[
                     "_owner_log_size_f",
                     "_has_owner_size",
+                    "_has_files",
+                    "_log_files",
                     "_log_stars",
                     "_log_forks",
                     "_log_watchers",
@@ -179,30 +198,32 @@ def size_pipeline() -> Pipeline:
     )
 
 
-def size_model(rows: DataFrame, holdout_share: float = HOLDOUT_SHARE):
-    """Train on rows with a known size; report held-out mean absolute error
-    (KB) next to the owner-then-day mean imputation the cleaning uses."""
-    feats = _size_features(rows)
-    known = feats.where(F.col("_log_size").isNotNull())
+def size_model(
+    rows: DataFrame, contents: DataFrame | None = None, holdout_share: float = HOLDOUT_SHARE
+):
+    """Train on rows with a known size; report the mean absolute error (KB) on held-out
+    sizes next to that of the owner and day means with which the cleaning fills them."""
     mask = holdout("id", holdout_share)
-    model = size_pipeline().fit(known.where(~mask))
-    test = model.transform(known.where(mask))
-    owner_mean = F.expm1(F.col("_owner_log_size_f"))
-    report = test.agg(
-        F.avg(F.abs(F.expm1("prediction") - F.col("size"))).alias("model_mae"),
-        F.avg(F.abs(owner_mean - F.col("size"))).alias("owner_mean_mae"),
+    hidden = rows.withColumn("_true_size", F.col("size")).withColumn("size", F.when(~mask, F.col("size")))
+    feats = materialize(_size_features(hidden, contents))
+    model = size_pipeline().fit(feats.where(F.col("_log_size").isNotNull()))
+    held_out = mask & F.col("_true_size").isNotNull()
+    by_means = impute_sizes(hidden).where(held_out)
+    report = model.transform(feats.where(held_out)).agg(
+        F.avg(F.abs(F.expm1("prediction") - F.col("_true_size"))).alias("model_mae"),
         F.count(F.lit(1)).alias("held_out"),
     )
-    return model, report
+    means = by_means.agg(F.avg(F.abs(F.col("size") - F.col("_true_size"))).alias("means_mae"))
+    return model, report.crossJoin(means)  # one row each
 
 
-def model_size_imputation(rows: DataFrame) -> DataFrame:
+def model_size_imputation(rows: DataFrame, contents: DataFrame | None = None) -> DataFrame:
     """Every row that survives the key checks, with its size filled by the
     learned estimate where it is missing. ``method`` tells 'known' or 'model'."""
-    model, _ = size_model(rows)
-    scored = model.transform(_size_features(rows))
+    feats = materialize(_size_features(rows, contents))
+    model = size_pipeline().fit(feats.where(F.col("_log_size").isNotNull()))
     estimate = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return scored.select(
+    return model.transform(feats).select(
         "fetch_date",
         "id",
         "user_id",
@@ -216,8 +237,6 @@ def model_size_imputation(rows: DataFrame) -> DataFrame:
 def model_input(items: DataFrame) -> DataFrame:
     """Rows after the flag, dedupe and key steps, with languages filled and
     timestamps parsed, but sizes left as landed."""
-    from repoflux.operators.cleaning import prepare_candidates
-
     return parse_timestamps(fill_language(prepare_candidates(items)))
 
 
@@ -313,34 +332,41 @@ def forecast_backtest(repos: DataFrame, holdout_days: int = 30) -> DataFrame:
 # Star growth between collection days ------------------------------------------
 
 
-def star_observations(*tables: DataFrame) -> DataFrame:
-    """Stars of each repository on each collection day, over all sources."""
-    cols = ["id", "fetch_date", "created_at", "stargazers_count", "user_type", "language", "size"]
-    obs = tables[0].select(*cols)
-    for t in tables[1:]:
-        obs = obs.unionByName(t.select(*cols))
-    return obs.where(F.col("stargazers_count").isNotNull()).groupBy("id", "fetch_date").agg(
-        F.max("stargazers_count").alias("stars"),
-        F.first("created_at", ignorenulls=True).alias("created_at"),
-        F.first("user_type", ignorenulls=True).alias("user_type"),
-        F.first("language", ignorenulls=True).alias("language"),
-        F.max("size").alias("size"),
-    )
+def star_observations(*tables: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+    """Stars of each repository on each day that any source has them for.
+
+    ``snapshots`` (``id``, ``snapshot_date``, ``stargazers_count``) add days, and the tables
+    what is known of the repository; of several values the largest counts.
+    """
+    facts = ["created_at", "user_type", "language", "size"]
+    rows = tables[0].select("id", "fetch_date", "stargazers_count", *facts)
+    for table in tables[1:]:
+        rows = rows.unionByName(table.select(rows.columns))
+    known = rows.groupBy("id").agg(*(F.max(c).alias(c) for c in facts))
+    counts = rows.select("id", "fetch_date", "stargazers_count")
+    if snapshots is not None:
+        dated = snapshots.withColumnRenamed("snapshot_date", "fetch_date")
+        counts = counts.unionByName(dated.select(counts.columns))
+    by_day = counts.where("stargazers_count IS NOT NULL").groupBy("id", "fetch_date")
+    return by_day.agg(F.max("stargazers_count").alias("stars")).join(known, "id", "left")
 
 
 def _growth_features(df: DataFrame) -> DataFrame:
-    return df.withColumns(
+    age = F.greatest(F.datediff("fetch_date", F.to_date("created_at")), F.lit(0))
+    age = F.coalesce(age, F.lit(0)).cast("double")
+    df = df.withColumns(
         {
-            "_log_age": F.log1p(
-                F.greatest(F.datediff("fetch_date", F.to_date("created_at")), F.lit(0)).cast("double")
-            ),
+            "_log_age": F.log1p(age),
             "_log_gap": F.log1p(F.col("_gap").cast("double")),
+            # How many times older the repository is in the end.
+            "_log_ageing": F.log1p(age + F.col("_gap")) - F.log1p(age),
             "_log_stars": F.log1p(F.col("stars").cast("double")),
             "_log_size": F.log1p(F.coalesce(F.col("size"), F.lit(0.0)).cast("double")),
             "_language": _language_category(),
             "_user_type": F.coalesce(F.col("user_type"), F.lit("none")),
         }
     )
+    return df.withColumn("_stars_ageing", F.col("_log_stars") * F.col("_log_ageing"))
 
 
 def growth_pipeline() -> Pipeline:
@@ -354,7 +380,16 @@ def growth_pipeline() -> Pipeline:
                 handleInvalid="keep",
             ),
             VectorAssembler(
-                inputCols=["_log_age", "_log_gap", "_log_stars", "_log_size", "_lang_vec", "_type_vec"],
+                inputCols=[
+                    "_log_age",
+                    "_log_gap",
+                    "_log_ageing",
+                    "_log_stars",
+                    "_stars_ageing",
+                    "_log_size",
+                    "_lang_vec",
+                    "_type_vec",
+                ],
                 outputCol="features",
             ),
             LinearRegression(featuresCol="features", labelCol="_growth", regParam=0.01),
@@ -363,16 +398,15 @@ def growth_pipeline() -> Pipeline:
 
 
 def growth_pairs(obs: DataFrame) -> DataFrame:
-    """Consecutive observations of the same repository: the earlier one's
-    features, the gap in days and the growth in log stars."""
-    w = Window.partitionBy("id").orderBy("fetch_date")
-    nxt = obs.withColumns(
-        {"_next_day": F.lead("fetch_date").over(w), "_next_stars": F.lead("stars").over(w)}
-    ).where(F.col("_next_day").isNotNull())
-    pairs = nxt.withColumns(
+    """Every observation with the last one of the same repository: the earlier one's
+    features, the gap in days and the growth in log stars. So the gaps reach as far as
+    the projections do, from days to most of a year."""
+    last = obs.groupBy("id").agg(F.max(F.struct("fetch_date", "stars")).alias("_last"))
+    pairs = obs.join(last, "id").where(F.col("fetch_date") < F.col("_last.fetch_date"))
+    pairs = pairs.withColumns(
         {
-            "_gap": F.datediff("_next_day", "fetch_date"),
-            "_growth": F.log1p(F.col("_next_stars").cast("double"))
+            "_gap": F.datediff("_last.fetch_date", "fetch_date"),
+            "_growth": F.log1p(F.col("_last.stars").cast("double"))
             - F.log1p(F.col("stars").cast("double")),
         }
     )
@@ -380,13 +414,13 @@ def growth_pairs(obs: DataFrame) -> DataFrame:
 
 
 def star_growth_model(obs: DataFrame, holdout_share: float = HOLDOUT_SHARE):
-    """Fit growth of log stars between collection days; report held-out
-    RMSE next to assuming no growth."""
-    pairs = growth_pairs(obs)
+    """Fit the growth of log stars; report the error on held-out repositories next to
+    assuming no growth, per length of the projection in quarters of a year."""
+    pairs = materialize(growth_pairs(obs))
     mask = holdout("id", holdout_share)
     model = growth_pipeline().fit(pairs.where(~mask))
-    test = model.transform(pairs.where(mask))
-    report = test.agg(
+    quarters = F.ceil(F.col("_gap") / 91.25).cast("int").alias("quarters")
+    report = model.transform(pairs.where(mask)).groupBy(quarters).agg(
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("_growth"), 2))).alias("model_rmse"),
         F.sqrt(F.avg(F.pow(F.col("_growth"), 2))).alias("no_growth_rmse"),
         F.count(F.lit(1)).alias("held_out"),
@@ -396,6 +430,7 @@ def star_growth_model(obs: DataFrame, holdout_share: float = HOLDOUT_SHARE):
 
 def project_stars(obs: DataFrame, as_of: dt.date | str = "2026-01-01") -> DataFrame:
     """Each repository's latest stars projected to ``as_of``."""
+    obs = materialize(obs)
     model, _ = star_growth_model(obs)
     latest_day = Window.partitionBy("id").orderBy(F.desc("fetch_date"))
     latest = obs.withColumn("_r", F.row_number().over(latest_day)).where("_r = 1").drop("_r")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from repoflux.jobs import models as jobs
 from repoflux.operators import models
-from repoflux.operators.cleaning import clean_items
 from repoflux.sources import tables
 
 
@@ -34,6 +33,12 @@ def test_language_model_learns_when_words_carry_the_language(spark):
     assert r["accuracy"] > 0.9 > r["baseline_accuracy"]
 
 
+def test_root_entries_tell_the_language(spark, root):
+    contents = tables.read_table(spark, root, "repo_contents")
+    r = models.language_model(tables.repositories(spark, root), contents)[1].first()
+    assert r["accuracy"] > 0.8 and r["held_out"] > 1000
+
+
 def test_language_predictions_cover_every_unknown_row(spark, root):
     got = jobs.predict_missing_language(spark, root)
     unknown = tables.repositories(spark, root).where(F.col("language") == "Unknown").count()
@@ -43,10 +48,11 @@ def test_language_predictions_cover_every_unknown_row(spark, root):
 
 
 def test_size_model_beats_owner_means_on_held_out_sizes(spark, root):
-    _, report = models.size_model(models.model_input(tables.repo_items(spark, root)))
+    contents = tables.read_table(spark, root, "repo_contents")
+    _, report = models.size_model(models.model_input(tables.repo_items(spark, root)), contents)
     r = report.first()
     assert r["held_out"] > 100
-    assert r["model_mae"] < r["owner_mean_mae"]
+    assert r["model_mae"] < r["means_mae"]
 
 
 def test_size_imputation_fills_every_missing_size(spark, root):
@@ -69,13 +75,12 @@ def test_forecast_has_30_days_per_owner_type(spark, root):
     assert got.where(F.col("forecast_repos") < 0).count() == 0
 
 
-def test_star_growth_beats_no_growth(spark, root):
-    obs = models.star_observations(
-        tables.repositories(spark, root), clean_items(tables.repo_items(spark, root))
-    )
-    r = models.star_growth_model(obs)[1].first()
-    assert r["held_out"] > 50
-    assert r["model_rmse"] < r["no_growth_rmse"]
+def test_star_growth_beats_no_growth_at_every_horizon(spark, root):
+    report = models.star_growth_model(jobs.star_observations(spark, root))[1].collect()
+    assert {r["quarters"] for r in report} == {1, 2, 3, 4}
+    for r in report:
+        assert r["held_out"] > 50
+        assert r["model_rmse"] < r["no_growth_rmse"]
 
 
 def test_projected_stars_never_fall(spark, root):
