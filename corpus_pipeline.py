@@ -1,12 +1,17 @@
 """Prepare a document table for model training, from quality rules to token ids.
 
 ``STAGES`` lists the steps in order. Each takes what the step before has kept; ``run``
-writes every result as Parquet and reads it again, so a stop loses one stage at most.
+writes every result as Parquet and reads it again. After a stop, ``run`` with the same
+folder goes on with the first stage that was not finished. Documents may have further
+columns of any name; all stages but the last hand them on.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,12 +48,14 @@ def _whole_letters(data: pd.Series) -> pd.Series:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that stand elsewhere in the corpus as well; every document stays."""
-    cut = repeated_passages.remove_spans(docs, repeated_passages.find_repeats(docs))
+    others = F.struct(*(docs[c] for c in docs.columns if c not in ("doc_id", "text")))
+    packed = docs.select("doc_id", "text", others.alias("others"))  # out of the way of new columns
+    cut = repeated_passages.remove_spans(packed, repeated_passages.find_repeats(packed))
     text = F.when(F.col("cut.n_removed") > 0, _whole_letters("cut.kept")).otherwise(F.col("text"))
-    return (
-        cut.withColumn("text", text)
-        .withColumn("n_chars", F.when(F.col("cut.n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-        .select(docs.columns)
+    n_chars = F.when(F.col("cut.n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": n_chars.cast("long")}
+    return cut.withColumn("text", text).select(
+        *(new.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns)
     )
 
 
@@ -58,18 +65,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents without an id are taken once; rows with equal ids are taken equally often.
     """
     copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct(*docs.columns).alias("document"))  # out of the way of new columns
     times = F.coalesce("copies", F.lit(1))
     return (
-        docs.join(copies, "doc_id", "left")
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(1), times)))
-        .select(docs.columns)
+        rows.join(copies, F.col("document.doc_id") == F.col("doc_id"), "left")
+        .select("document", F.explode(F.array_repeat(F.lit(1), times)))
+        .select("document.*")
     )
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     ranks = byte_bpe.default_ranks()
-    encoded = byte_bpe.encode_texts(docs, ranks).select(
+    encoded = byte_bpe.encode_texts(docs.select("doc_id", "text"), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"), "ids"
     )
     return byte_bpe.decode_ids(encoded, ranks).select(
@@ -86,12 +94,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
-    folder = session.run_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, skipping those that ``folder`` already has."""
+    session.prepare(spark)
+    folder = folder or session.run_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        finished = f"{folder}/finished/{number}"
+        path = _path_in(spark, finished)
+        if path is None:
+            path = f"{folder}/{number}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(finished)
         docs = spark.read.parquet(path)
     return docs
+
+
+def _path_in(spark: SparkSession, finished: str) -> str | None:
+    """Where the result of a finished stage lies."""
+    try:
+        found = spark.read.schema("path string").parquet(finished).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return found and found["path"]
