@@ -111,3 +111,37 @@ def test_repeated_rows_keep_their_text_once(spark):
     assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(
         [(0, prose(1, 150)), (1, prose(2, 150)), (None, prose(2, 150))]
     )
+
+
+def test_stages_hand_on_columns_of_any_name(spark):
+    docs = documents(spark, [prose(i % 5, 80) for i in range(12)], ["a", "b", None])
+    for name in ("cut", "copy", "copies", "_doc_id", "count", "others", "document", "number", "ids", "words", "size"):
+        docs = docs.withColumn(name, F.lit(name))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        left = stage(spark, docs, "")
+        assert left.dtypes == docs.dtypes
+        assert all(row.cut == "cut" and row._doc_id == "_doc_id" and row.copies == "copies" for row in left.collect())
+        assert stage(spark, docs.limit(0), "").count() == 0
+    assert corpus_pipeline.encode_texts(spark, docs, "").count() == 12
+
+
+def test_a_stopped_run_goes_on_with_the_next_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [prose(i, 80) for i in range(6)]).write.parquet(f"{tmp_path}/in/documents.parquet")
+    done = []
+
+    def stage(name, stop=False):
+        def apply(spark, docs, sf_dir):
+            done.append(name)
+            if stop:
+                raise RuntimeError("made-up stop")
+            return docs.withColumn(name, F.lit(1))
+        return name, apply
+
+    root, folder = f"{tmp_path}/in", f"{tmp_path}/out"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one"), stage("two", stop=True)])
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        corpus_pipeline.run(spark, root, folder)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one"), stage("two"), stage("three")])
+    result = corpus_pipeline.run(spark, root, folder)
+    assert done == ["one", "two", "two", "three"]
+    assert result.columns[-3:] == ["one", "two", "three"] and result.count() == 6
