@@ -34,6 +34,8 @@ SHARDS = 3
 FILTER_BITS = 27
 #: Phrases that one task counts at once.
 BUCKET_PHRASES = 1 << 22
+#: Parts in which the phrases of a language are ranked before all of them are.
+RANKED_PARTS = 32
 
 # A-Z become a-z, tabs spaces, and all that ends a piece of text a line break.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -41,7 +43,7 @@ _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in _ENDS else b for b in range(256)
 )
 _SEGMENT = 1 << 20
-_GATHERED = 1 << 24
+_GATHERED = 1 << 23
 _DISTINCT = 1 << 18
 
 
@@ -278,11 +280,16 @@ def rank_collocations(counts: DataFrame, best: int = 2000) -> DataFrame:
         .groupBy("lang", "phrase")
         .agg(F.max("a").alias("longer"))
     )
-    by_score = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    # Ranked in parts first, so that few phrases of a language meet in its last task.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
     return (
         scored.join(longer, ["lang", "phrase"], "left")
         .where(F.col("longer").isNull() | (100 * F.col("longer") < COVERED_PERCENT * F.col("a")))
-        .withColumn("rank", F.row_number().over(by_score))
+        .withColumn("part", part)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
+        .where(F.col("rank") <= best)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
         .where(F.col("rank") <= best)
         .join(counts.where("phrase = ''").select("lang", "n"), "lang")
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
