@@ -10,6 +10,7 @@ from repoflux.jobs import (
     landing,
     metrics,
     models,
+    profiles,
     streams,
     tables,
     trending,
@@ -100,4 +101,9 @@ QUERIES = {
     "erase_owner_account": deliveries.erase_owner_account,
     "plan_followup_searches": tables.plan_followup_searches,
     "stream_landing_sessions": streams.stream_landing_sessions,
+    "refresh_star_counts": profiles.refresh_star_counts,
+    "repository_profiles": profiles.repository_profiles,
+    "complete_star_series": profiles.complete_star_series,
+    "monthly_root_entries": profiles.monthly_root_entries,
+    "creation_totals": profiles.creation_totals,
 }

@@ -12,7 +12,7 @@ import pandas as pd
 
 from repoflux.jobs._reference import reference_sql
 
-TABLES = ("repo_items", "search_pages", "closing_pages", "repositories", "star_snapshots")
+TABLES = ("repo_items", "search_pages", "closing_pages", "repositories", "star_snapshots", "repo_contents")
 
 
 def duck_query(root: str, sql: str) -> pd.DataFrame:
