@@ -174,17 +174,32 @@ def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
 
 
 def _verify_groups(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links between components that still share a group, all members compared.
-
-    ``members`` has key, node, component and size (of the group). A group is cut into
-    blocks, and every two blocks meet in a task of their own, which returns one link for
-    each two components that it finds connected. No pairs of members are written out.
+    """Links between components that still share a group, all their members compared.
+
+    ``members`` has key, node and component. Members of a group's largest component are
+    linked already, so they only meet those outside of it; these meet everyone. Both kinds
+    are cut into blocks, and every two blocks that must meet do so in a task of their own,
+    which returns one link for each two components that it finds connected. A text of the
+    largest component is copied once per block of members outside of it. No pairs of
+    members are written out.
     """
-    n_blocks = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    groups = parts.groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.ceil(F.max("n") / BLOCK_MEMBERS).cast("int").alias("n_inner"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK_MEMBERS).cast("int").alias("n_outer"),
+    )
+    # Blocks of members outside the largest component come first.
+    inside = F.col("component") == F.col("largest")
+    spread = F.xxhash64("node")
+    block = F.when(inside, F.col("n_outer") + F.pmod(spread, F.col("n_inner"))).otherwise(
+        F.pmod(spread, F.col("n_outer"))
+    )
+    n_met = F.col("n_outer") + F.when(inside, 0).otherwise(F.col("n_inner"))
     blocks = (
-        members.withColumn("n_blocks", n_blocks)
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        members.join(groups, "key")
+        .withColumn("block", block.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .select(
             "key",
             F.least("block", "other").alias("low"),
@@ -226,7 +241,7 @@ def group_near_duplicates(
     links, and only that document is ``kept``. Copies count as one document until the
     end. Documents that share a band key form a group; each is first compared with the
     group's most central member, and where that leaves a group in several components,
-    the members are compared in blocks.
+    the members outside the largest one are compared with all others, in blocks.
 
     A text without words, or null, is linked with nothing. Rows with equal ids count as
     one document. Rows without an id have no component and are not kept.
