@@ -1,7 +1,7 @@
 """Hourly landing throughput, as a batch aggregate and as a stream.
 
 The stream keeps the few figures it needs of each landed row, without bodies,
-by landing day. Every micro-batch recomputes the days that received rows.
+by landing hour. Every micro-batch recomputes the hours that received rows.
 Identical landed rows share their landing time, so they always fall into the
 same recomputed hour and are counted once there; no unbounded deduplication
 state is kept.
@@ -9,14 +9,24 @@ state is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repoflux.operators import pages as P
 from repoflux.session import prepare, run_folder
 from repoflux.sources import schemas
-from repoflux.sources.store import by_partition
-from repoflux.sources.tables import read_stored, stream_path
+from repoflux.sources.store import read_or_empty, seed_table
+from repoflux.sources.tables import stream_path
+from repoflux.streaming.days import landed_days, run_day_stream
+
+HOURLY = "hour_start timestamp, attempts bigint, failed bigint, items bigint, body_bytes bigint"
+# What is kept of each landed row; landed_hour counts hours since 1970.
+FIGURES = T.StructType(
+    [schemas.SEARCH_PAGES[name] for name in ("query", "page", "attempt", "landed_at")]
+    + [T.StructField("outcome", T.StringType())]
+    + [T.StructField(name, T.LongType()) for name in ("item_count", "body_bytes", "landed_hour")]
+)
 
 
 def hourly_throughput(classified: DataFrame) -> DataFrame:
@@ -45,19 +55,13 @@ def row_figures(pages: DataFrame) -> DataFrame:
     )
 
 
-def _recompute_hours(spark: SparkSession, landing: str, output: str, days: list) -> None:
-    landed = read_stored(spark, landing).where(F.col("landed_day").isin(days))
-    distinct = landed.drop("landed_day").dropDuplicates(["query", "page", "attempt"])
-    hours = hourly_throughput(distinct).withColumn(
-        "landed_day", F.to_date("hour_start")
-    )
-    (
-        by_partition(hours, "landed_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("landed_day")
-        .parquet(output)
-    )
+def _hour(time: str) -> Column:
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
+def _hourly_figures(pages: DataFrame) -> DataFrame:
+    figures = row_figures(pages.where("landed_at IS NOT NULL")).withColumn("landed_hour", _hour("landed_at"))
+    return figures.select(*(F.col(f.name).cast(f.dataType) for f in FIGURES))
 
 
 def stream_throughput(
@@ -65,35 +69,21 @@ def stream_throughput(
 ) -> DataFrame:
     """Read landed rows under ``source`` as a stream and keep the hourly
     throughput table under ``state``/hourly current. Restarting with the same
-    ``state`` resumes from the checkpoint; a replayed micro-batch appends
-    copies that the per-hour recomputation counts once.
+    ``state`` resumes from the checkpoint. Readers of the table see whole versions of it.
     """
-    prepare(spark)
-    landing = f"{state}/landing"
-    output = f"{state}/hourly"
-    stream = (
-        spark.readStream.schema(schemas.SEARCH_PAGES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    landing, target = f"{state}/landing", f"{state}/hourly"
+
+    def on_hours(hours: list) -> None:
+        landed = landed_days(spark, landing, FIGURES, hours, "landed_hour")
+        recomputed = hourly_throughput(landed.dropDuplicates(["query", "page", "attempt"]))
+        # One row per hour.
+        others = read_or_empty(spark, target, HOURLY).where(~_hour("hour_start").isin(hours))
+        seed_table(others.unionByName(recomputed), target, partition_by=None)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = row_figures(batch).withColumn("landed_day", F.to_date("landed_at"))
-        by_partition(batch, "landed_day").write.mode("append").partitionBy("landed_day").parquet(
-            landing
-        )
-        days = [r["landed_day"] for r in batch.select("landed_day").distinct().collect()]
-        if days:
-            _recompute_hours(spark, landing, output, days)
-
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{state}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    run_day_stream(
+        spark, source, schemas.SEARCH_PAGES, state, on_hours, "landed_hour", max_files_per_trigger, _hourly_figures
     )
-    query.awaitTermination()
-    return read_stored(spark, output).drop("landed_day")
+    return read_or_empty(spark, target, HOURLY)
 
 
 def landing_throughput_hourly(spark: SparkSession, root: str) -> DataFrame:
