@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repoflux.operators import erasure
+from repoflux.session import python_batches
 from repoflux.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 FLAT_TABLES = {"repositories": ("user_id", "user"), "repo_items": ("owner.id", "owner.login")}
 PAGE_TABLES = ("search_pages", "closing_pages")
+#: Response texts, up to a hundred records each, that one Python task holds while it edits them.
+TEXTS_AT_ONCE = 100
 
 
 def _account_logins(tables: dict[str, DataFrame], account: int) -> list[str]:
@@ -55,7 +58,8 @@ def erase_account(spark: SparkSession, root: str, target: str, account: int) ->
             marked = erasure.mark_page_records(rows, account, logins)
             gone, records = F.sum(F.size("gone")), F.sum("records")
             left = erasure.erase_from_pages(marked.observe(counted, gone.alias("gone"), records.alias("records")))
-        left.write.parquet(table_path(target, name))
+        with python_batches(spark, TEXTS_AT_ONCE):
+            left.write.parquet(table_path(target, name))
         erased, total = (counted.get[key] or 0 for key in ("gone", "records"))
         log.info("%s: erased %d of %d records", name, erased, total)
         counts.append((name, erased, total - erased))

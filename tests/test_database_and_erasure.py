@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from repoflux.jobs import tables
 from repoflux.operators import erasure
-from repoflux.plans.erasure import erase_account
+from repoflux.plans.erasure import TEXTS_AT_ONCE, erase_account
 from repoflux.sources import database
 
 from .records import item, items_frame, json_item, page_row, pages_frame
@@ -109,3 +111,23 @@ def test_all_records_of_an_account_go_and_nothing_else(spark, tmp_path):
     assert [left[f"q{i}"] for i in range(2, 6)] == bodies[2:]
     assert {r.id for r in spark.read.parquet(f"{out}/repo_items.parquet").collect()} == {3, 4}
     assert all(r.erased == 0 for r in erase_account(spark, out, again, 7).collect())
+
+
+def test_response_texts_are_edited_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    most, cut = TEXTS_AT_ONCE, erasure.cut_items
+
+    @F.pandas_udf("string")
+    def cut_few(bodies: pd.Series, positions: pd.Series) -> pd.Series:
+        assert len(bodies) <= most
+        return pd.Series([cut(b, p) for b, p in zip(bodies, positions)], dtype=object)
+
+    monkeypatch.setattr(erasure, "_cut_items", cut_few)
+    # Made-up account 7, which owns the only record of every response.
+    body = json.dumps({"items": [owned(1, {"login": "ann", "id": 7})]})
+    pages = pages_frame(spark, [page_row("2025-01-01", f"q{i}", 1, body) for i in range(3 * most)])
+    for name in ("search_pages", "closing_pages"):
+        pages.coalesce(1).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    items_frame(spark, []).write.parquet(f"{tmp_path}/in/repo_items.parquet")
+    spark.createDataFrame([], "id long, user string, user_id long").write.parquet(f"{tmp_path}/in/repositories.parquet")
+    counts = erase_account(spark, f"{tmp_path}/in", f"{tmp_path}/out", 7).collect()
+    assert sum(r.erased for r in counts) == 6 * most
