@@ -32,7 +32,7 @@ from repoflux.sources.store import (
 log = logging.getLogger(__name__)
 
 PAGE_ORDER = ("query", "page", "position")
-#: Days that the resumable backfill cleans in one job.
+#: Days that the resumable backfill writes in one job.
 DAYS_PER_GROUP = 31
 
 
@@ -91,7 +91,13 @@ def clean_and_count(
     items: DataFrame, order: tuple[str, ...] = ("seq",)
 ) -> tuple[DataFrame, DataFrame]:
     """The clean rows of ``items``, and the raw, removed and final counts per collection
-    day and in total, which are logged.
+    day and in total, which are logged."""
+    surviving, counts = select_and_count(items, order)
+    return finish_cleaning(surviving), counts
+
+
+def select_and_count(items: DataFrame, order: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """As :func:`clean_and_count`, but the rows still lack the last steps of the cleaning.
 
     Every record is ranked and tagged once, into a checkpoint that serves both. What is
     known of removed records is not kept there. The counts have one row per day, so
@@ -114,7 +120,7 @@ def clean_and_count(
             r["null_keys"],
             r["final"],
         )
-    return finish_cleaning(tagged.where(survives)), counts
+    return tagged.where(survives), counts
 
 
 def load_bulk(spark: SparkSession, items: DataFrame, target: str) -> DataFrame:
@@ -205,9 +211,10 @@ def resume_backfill(
     ``progress`` is a Parquet table of committed days. A restarted run with
     the same arguments reads only the pages of uncommitted days and continues
     with the first of them; a day that was published but not yet recorded is
-    simply published again, so no day is lost or doubled. Days are cleaned in
-    groups; where a group fails, its days are cleaned one by one, so that all
-    days before the faulty one are committed. ``max_days`` stops after that many
+    simply published again, so no day is lost or doubled. Records are read and
+    ranked once for all days. Days are finished and written in groups; where a group
+    fails, its days are written one by one, so that all days before the faulty one are
+    committed. ``max_days`` stops after that many
     commits, as an interruption would. A day with a search ending on an HTTP
     error fails without committing.
     """
@@ -224,9 +231,12 @@ def resume_backfill(
     }
     all_days = sorted(r["fetch_date"] for r in annotated.select("fetch_date").distinct().collect())
     good_days = list(itertools.takewhile(lambda day: day not in bad_days, all_days))[:max_days]
+    if good_days:
+        good_pages = annotated.where(F.col("fetch_date").isin(good_days))
+        surviving, _ = select_and_count(P.explode_items(good_pages), PAGE_ORDER)
 
     def commit(days: list[dt.date]) -> None:
-        rows = clean_landed(annotated.where(F.col("fetch_date").isin(days)))
+        rows = finish_cleaning(surviving.where(F.col("fetch_date").isin(days)))
         try:
             version = write_version(rows, target, "fetch_date")
         except Exception:
@@ -235,12 +245,12 @@ def resume_backfill(
             for day in days:
                 commit([day])
             return
-        for day in days:
-            publish(spark, target, version, "fetch_date", [day])
-            spark.createDataFrame([(day, dt.datetime.now(dt.timezone.utc))], _PROGRESS).write.mode(
-                "append"
-            ).parquet(progress)
-            log.info("committed %s", day)
+        publish(spark, target, version, "fetch_date", days, one_by_one=True)
+        now = dt.datetime.now(dt.timezone.utc)
+        spark.createDataFrame([(day, now) for day in days], _PROGRESS).coalesce(1).write.mode("append").parquet(
+            progress
+        )
+        log.info("committed %s to %s", days[0], days[-1])
 
     for start in range(0, len(good_days), DAYS_PER_GROUP):
         commit(good_days[start : start + DAYS_PER_GROUP])

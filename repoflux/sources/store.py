@@ -127,11 +127,18 @@ def publish(
     version: int,
     partition_by: str | None = None,
     values: Iterable | None = None,
+    one_by_one: bool = False,
 ) -> None:
-    """Read the whole table, or the partitions ``values``, from ``version`` on."""
+    """Read the whole table, or the partitions ``values``, from ``version`` on.
+
+    ``one_by_one`` publishes each partition with an entry of its own, in the order of
+    ``values``. One job writes these entries, and each says all that holds after it, so a
+    stop in between leaves every partition either old or new.
+    """
     new = f"version={version}"
+    states = []
     if values is None:
-        folders = [new]
+        states.append([new])
     else:
         current: dict[str, str] = {}
         for folder in _current_folders(spark, path) or []:
@@ -145,10 +152,14 @@ def publish(
             current.pop(name, None)
             if name in found:
                 current[name] = found[name]
-        folders = sorted(current.values())
-    spark.createDataFrame([(folders,)], _ENTRY).coalesce(1).write.parquet(
-        f"{path}/_log/entry={time.time_ns()}"
-    )
+            states.append(sorted(current.values()))
+        if not one_by_one:
+            states = [sorted(current.values())]
+    now = time.time_ns()
+    entries = [(now + i, folders) for i, folders in enumerate(states)]
+    spark.createDataFrame(entries, f"entry long, {_ENTRY}").coalesce(1).write.mode("append").partitionBy(
+        "entry"
+    ).parquet(f"{path}/_log")
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = "fetch_date") -> bool:

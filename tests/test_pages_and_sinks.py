@@ -133,6 +133,24 @@ def test_resume_after_stop_equals_uninterrupted_backfill(spark, landed, tmp_path
     assert committed.count() == committed.select("fetch_date").distinct().count()
 
 
+def test_jobs_of_a_resumable_backfill_do_not_grow_with_its_days(spark, tmp_path):
+    # Made-up responses, one for each day.
+    days = [f"2025-01-{i:02d}" for i in range(1, 21)]
+    rows = [page_row(day, f"q{i}", 1, page_body([json_item(i, day)])) for i, day in enumerate(days)]
+    target, progress = str(tmp_path / "r"), str(tmp_path / "p")
+    spark.sparkContext.setJobGroup("twenty days", "")
+    try:
+        stored = loads.resume_backfill(spark, pages_frame(spark, rows), target, progress)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("twenty days")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stored.count() == spark.read.parquet(progress).count() == 20
+    assert len(jobs) < 3 * 20
+    # Every day was published on its own: each entry of the log has one day more.
+    log = spark.read.parquet(f"{target}/_log").orderBy("entry").collect()
+    assert [len(r["folders"]) for r in log] == list(range(1, 21))
+
+
 # Table writes -----------------------------------------------------------------
 
 
