@@ -55,7 +55,9 @@ def window_runs(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield first + at, count, pieces[chosen[first]].view(np.int64), whole.view(np.int64)
 
 
-_RUN_SCHEMA = "doc_id long, start int, windows int, piece long, whole long"
+#: The array holds the values of ``_RUN``.
+_RUN_SCHEMA = "piece long, run array<long>"
+_RUN = {"doc_id": "long", "start": "int", "windows": "int", "whole": "long"}
 
 
 def _file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,9 +69,10 @@ def _file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 runs.append(run)
         if runs:
             start, windows, piece, whole = (np.concatenate(column) for column in zip(*runs))
-            columns = [np.concatenate(ids), start.astype(np.int32), windows.astype(np.int32), piece, whole]
+            packed = np.column_stack([np.concatenate(ids), start, windows, whole])
+            offsets = np.arange(len(packed) + 1, dtype=np.int32) * len(_RUN)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in columns], names=["doc_id", "start", "windows", "piece", "whole"]
+                [pa.array(piece), pa.ListArray.from_arrays(offsets, packed.ravel())], names=["piece", "run"]
             )
 
 
@@ -140,14 +143,18 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW)
     )
-    runs = texts.mapInArrow(_file_windows, _RUN_SCHEMA).checkpoint()
+    # The runs take more room than the texts, so they are shuffled once for both their readers
+    # and stored nowhere else. Readers share a shuffle only if they need the same columns of
+    # it, which is why a run is one array.
+    runs = texts.mapInArrow(_file_windows, _RUN_SCHEMA).repartition("piece")
+    run = {name: F.get("run", F.lit(i)).cast(kind) for i, (name, kind) in enumerate(_RUN.items())}
     repeated = (
         runs.groupBy("piece")
-        .agg(F.count("*").alias("n"), F.min("whole").alias("one"), F.max("whole").alias("other"))
+        .agg(F.count("*").alias("n"), F.min(run["whole"]).alias("one"), F.max(run["whole"]).alias("other"))
         .where("n > 1")
         .select("piece", (F.col("one") == F.col("other")).alias("settled"))
     )
-    filed = runs.join(repeated, "piece").checkpoint()
+    filed = runs.join(repeated, "piece").select("piece", "settled", *(c.alias(n) for n, c in run.items())).checkpoint()
     spans = filed.where("settled").select(*_spans(F.col("start"), F.col("windows")))
 
     # Under the other pieces, runs with the same bytes share one extract.

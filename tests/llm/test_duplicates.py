@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ def test_no_documents(spark):
     assert remove_spans(docs, find_repeats(docs)).count() == 0
 
 
+def test_texts_without_repeats_store_nothing(spark):
+    docs = documents(spark, [prose(i, 5_000) for i in range(20)])
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    assert find_repeats(docs).count() == 0
+    assert sum(file.stat().st_size for file in set(folder.rglob("part-*")) - before) < 10_000
+
+
 @pytest.mark.parametrize("least", [1, 3, 8, 20])
 def test_index_finds_all_repeats(least):
     dice = random.Random(least)
