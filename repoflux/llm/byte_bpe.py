@@ -1,7 +1,7 @@
 """Byte-level BPE: encode texts by ranked merges of bytes, and decode ids.
 
 Texts are cut at white space, and the merges of each different chunk are worked out once per
-worker: the adjacent pair of lowest rank becomes one piece until no pair has a rank.
+task: the adjacent pair of lowest rank becomes one piece until no pair has a rank.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: White-space runs are cut as in PATTERN; all that stands between them is one chunk,
 #: whose words do not depend on what is around it.
 CHUNKS = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
-#: Chunks whose ids a worker remembers before it starts afresh.
+#: Chunks whose ids a task remembers before it starts afresh.
 REMEMBERED_CHUNKS = 400_000
 #: Rows whose results are handed on together, which bounds what a worker holds.
 _ROWS_AT_ONCE = 256
@@ -41,25 +41,24 @@ def _read_ranks(path: str) -> dict[bytes, int]:
 
 
 class ByteEncoder:
-    """The merges of a vocabulary file, and the ids of chunks already merged."""
+    """The merges of a vocabulary file."""
 
     def __init__(self, path: str, pattern: str) -> None:
         self.merges = tiktoken.Encoding(
             "ranks", pat_str=pattern, mergeable_ranks=_read_ranks(path), special_tokens={}
         )
-        self.chunks: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers."""
+    def encode(self, text: str, known: dict[str, bytes]) -> bytes:
+        """Ids of a text as little-endian 32-bit integers; ``known`` keeps those of its chunks."""
         chunks = CHUNKS.findall(text)
-        new = set(chunks).difference(self.chunks)
+        new = set(chunks).difference(known)
         if new:
-            if len(self.chunks) > REMEMBERED_CHUNKS:
-                self.chunks.clear()
+            if len(known) > REMEMBERED_CHUNKS:
+                known.clear()
                 new = set(chunks)
             for chunk in new:
-                self.chunks[chunk] = array("I", self.merges.encode_ordinary(chunk)).tobytes()
-        return b"".join(map(self.chunks.__getitem__, chunks))
+                known[chunk] = array("I", self.merges.encode_ordinary(chunk)).tobytes()
+        return b"".join(map(known.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
@@ -101,7 +100,12 @@ def encode_texts(
     file of ranks must be on every worker.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return _per_row(rows, lambda text: _encoder(ranks_path, pattern).encode(text or ""), "text", "ids")
+    known: dict[str, bytes] = {}  # each task fills a copy, which goes when the task ends
+
+    def encode(text: str | None) -> bytes:
+        return _encoder(ranks_path, pattern).encode(text or "", known)
+
+    return _per_row(rows, encode, "text", "ids")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,9 @@ _PLACE_BITS = np.uint64(24)
 #: one by one across tasks instead.
 EXTRACTS_PER_INDEX = 8_192
 EXTRACTS_PER_PIECE = 4_096
+#: An index takes many times the room of its extracts, so a task indexes the pieces dealt to
+#: it in lots: a lot ends with the piece that reaches this many bytes.
+LOT_BYTES = 1 << 18
 
 
 def window_runs(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,11 +84,25 @@ def _spans(start: Column, windows: Column) -> list[Column]:
     return ["doc_id", start.cast("int").alias("start"), (start + windows + WINDOW - 1).cast("int").alias("end")]
 
 
+def lots(pieces: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First row and end of each lot of whole pieces; rows are sorted by piece."""
+    heads = np.flatnonzero(np.append(True, pieces[1:] != pieces[:-1]))
+    before = (np.cumsum(sizes) - sizes)[heads]
+    cuts = heads[np.diff(before // LOT_BYTES, prepend=-1) > 0]
+    yield from zip(cuts.tolist(), [*cuts[1:].tolist(), len(pieces)])
+
+
 def _match_by_index(extracts: DataFrame) -> DataFrame:
     """Spans of the extracts' windows that another extract, or another place, also has."""
 
     def match(table: pa.Table) -> pa.Table:
-        found = RunLengthIndex(table["extract"].to_pylist()).repeated(WINDOW)
+        table = table.sort_by("piece")
+        sizes = pc.binary_length(table["extract"]).to_numpy()
+        found = (
+            hits
+            for first, end in lots(table["piece"].to_numpy(), sizes)
+            for hits in RunLengthIndex(table["extract"][first:end].to_pylist()).repeated(WINDOW)
+        )
         doc_ids, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
         spans = []
         for doc_id, start, hits in zip(doc_ids, starts, found):
@@ -101,7 +119,7 @@ def _match_by_index(extracts: DataFrame) -> DataFrame:
     n_indexes = extracts.count() // EXTRACTS_PER_INDEX + 1
     index = F.pmod(F.xxhash64("piece"), F.lit(n_indexes))
     return (
-        extracts.select("doc_id", "start", "extract", index.alias("index"))
+        extracts.select("doc_id", "start", "piece", "extract", index.alias("index"))
         .groupBy("index")
         .applyInArrow(match, "doc_id long, start int, end int")
     )

@@ -21,12 +21,15 @@ class RunLengthIndex:
         lengths = np.array([len(s) for s in strings], np.int64)
         self.starts = np.concatenate([[0], np.cumsum(lengths + 1)])
         size = int(self.starts[-1])
-        self.letters = np.zeros(size + _PACKED, np.uint64)
-        inside = np.ones(size, bool)
-        inside[self.starts[1:] - 1] = False
-        self.letters[:size][inside] = np.frombuffer(b"".join(strings), np.uint8).astype(np.uint64) + 1
+        #: Type of places: half the room where it suffices.
+        self.place = np.int32 if size < 1 << 31 else np.int64
+        self.letters = np.zeros(size + _PACKED, np.uint16)
+        self.letters[:size] = np.frombuffer(b"\0".join([*strings, b""]), np.uint8)
+        self.letters[:size] += 1
+        self.letters[self.starts[1:] - 1] = 0
         #: Letters from each place to the end of its string.
-        self.left = np.repeat(self.starts[1:] - 1, lengths + 1) - np.arange(size)
+        self.left = np.repeat((self.starts[1:] - 1).astype(self.place), lengths + 1)
+        self.left -= np.arange(size, dtype=self.place)
         self.keys = self._pack(size)
         self.suffixes = self._sort()
 
@@ -34,8 +37,8 @@ class RunLengthIndex:
         """The next letters of each place as one number, without any past the string's end."""
         keys = np.zeros(size, np.uint64)
         for i in range(_PACKED):
-            some = np.where(self.left > i, self.letters[i : size + i], 0)
-            keys = (keys << np.uint64(9)) | some
+            keys <<= np.uint64(9)
+            keys |= np.where(self.left > i, self.letters[i : size + i], np.uint16(0))
         return keys
 
     def _sort(self) -> np.ndarray:
@@ -44,29 +47,30 @@ class RunLengthIndex:
         A suffix that ends within the letters compared so far is apart from all others:
         ends differ, an earlier string's being smaller.
         """
-        order = np.argsort(self.keys, kind="stable")
-        rank = np.empty(len(order), np.int64)
+        order = np.argsort(self.keys, kind="stable").astype(self.place)
+        rank = np.empty(len(order), self.place)
         known = _PACKED
 
-        def number(places: np.ndarray, keys: np.ndarray, first: np.ndarray | int) -> np.ndarray:
+        def number(places: np.ndarray, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
             """Give equal keys the position of their first; return which are still equal."""
             new = np.ones(len(places), bool)
             new[1:] = (keys[1:] != keys[:-1]) | (self.left[places[1:]] < known)
-            heads = np.flatnonzero(new)
-            sizes = np.diff(heads, append=len(places))
-            positions = np.arange(len(places)) if isinstance(first, int) else first
+            heads = np.flatnonzero(new).astype(self.place)
+            sizes = np.diff(heads, append=self.place(len(places)))
             rank[places] = np.repeat(positions[heads], sizes)
             return np.repeat(sizes > 1, sizes)
 
-        open_ = number(order, self.keys[order], 0)
-        slots = np.flatnonzero(open_)
+        slots = np.arange(len(order), dtype=self.place)
+        slots = slots[number(order, self.keys[order], slots)]
         while len(slots):
             places = order[slots]
-            group, following = rank[places], rank[places + known]
-            within = np.lexsort((following, group))
-            places = places[within]
+            keys = rank[places].astype(np.int64)
+            keys *= len(order)
+            keys += rank[places + self.place(known)]
+            within = np.argsort(keys, kind="stable")
+            places, keys = places[within], keys[within]
+            del within
             order[slots] = places
-            keys = group[within] * len(order) + following[within]
             known *= 2
             slots = slots[number(places, keys, slots)]
         return order
@@ -74,11 +78,11 @@ class RunLengthIndex:
     def match_lengths(self, least: int) -> np.ndarray:
         """Longest match of each place with any other place; those under ``least`` may read less."""
         order, size = self.suffixes, len(self.suffixes)
-        before = np.where(order > 0, self.letters[order - 1], 0)
+        before = np.where(order > 0, self.letters[order - 1], np.uint16(0))
         ends = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == 0)) + 1
         one, other = order[ends - 1], order[ends]
         matched = 0
-        sampled = np.zeros(size, np.int64)
+        sampled = np.zeros(size, self.place)
         while len(one):
             a, b = np.minimum(one + matched, size - 1), np.minimum(other + matched, size - 1)
             whole = np.minimum(self.left[one], self.left[other]) >= matched + _PACKED
@@ -94,7 +98,7 @@ class RunLengthIndex:
                 np.maximum.at(sampled, x, matched + tail)
                 np.maximum.at(sampled, y, matched + tail)
             one, other, matched = one[same], other[same], matched + _PACKED
-        places = np.arange(size)
+        places = np.arange(size, dtype=self.place)
         return np.maximum(np.maximum.accumulate(sampled + places) - places, 0)
 
     def repeated(self, least: int) -> list[np.ndarray]:

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,23 @@ def test_index_finds_all_repeats(least):
         ]
 
 
+def test_index_takes_little_room():
+    strings = [prose(i % 50, 50).encode() + prose(i, 5).encode() for i in range(1_000)]
+    tracemalloc.start()
+    RunLengthIndex(strings).repeated(200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 70 * sum(map(len, strings))
+
+
+def test_lots_hold_whole_pieces_and_end_when_full():
+    pieces, sizes = np.repeat(np.arange(-50, 50), 40), np.full(4_000, 300)
+    firsts, ends = zip(*repeated_passages.lots(pieces, sizes))
+    assert (firsts[0], *ends) == (*firsts, 4_000)
+    assert all(first % 40 == 0 for first in firsts)
+    assert max(np.subtract(ends, firsts)) * 300 <= repeated_passages.LOT_BYTES + 40 * 300
+
+
 @pytest.mark.parametrize("per_piece", [4096, 3])
 def test_removed_passages_equal_brute_force(spark, monkeypatch, per_piece):
     monkeypatch.setattr(repeated_passages, "EXTRACTS_PER_PIECE", per_piece)

@@ -56,3 +56,11 @@ def test_byte_bpe_matches_the_public_library_and_decodes(spark):
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(TEXTS[row.doc_id] or "")
     for row in byte_bpe.decode_ids(encoded, path).collect():
         assert row.bytes.decode() == (TEXTS[row.doc_id] or "")
+
+
+def test_byte_bpe_keeps_no_chunks_beyond_a_task():
+    encoder, known = byte_bpe.ByteEncoder(byte_bpe.default_ranks(), byte_bpe.PATTERN), {}
+    before = dict(vars(encoder))
+    ids = encoder.encode("one two one", known)
+    assert ids == b"".join(known[chunk] for chunk in ("one", " two", " one"))
+    assert vars(encoder) == before == {"merges": encoder.merges}
